@@ -10,11 +10,31 @@ the session's checkpoint folder (see :mod:`perpflow.runtime`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from .feeds import KLINES
+from pyspark.sql import functions as F
+
+from .feeds import (
+    DERIVATIVE_FEEDS,
+    FEEDS,
+    FUNDING_RATE,
+    GLOBAL_LS_ACCOUNT_RATIO,
+    HOUR_MS,
+    INDEX_PRICE_KLINES,
+    KLINES,
+    OPEN_INTEREST,
+    TOP_LS_ACCOUNT_RATIO,
+    TOP_LS_POSITION_RATIO,
+)
+from .functions.timecols import floor_time
 from .operators import features as fx
-from .plans import matrix
+from .operators import marks as mk
+from .operators import series as sr
+from .operators.fill import forward_fill
+from .plans import audit, matrix
+from .plans import ingest as ing
+from .runtime import run_dir
+from .sources import pages as pg
 from .sources import tables as src
+from .sources.store import FeedStore
 from .sources.tables import FeedTables
 
 
@@ -107,3 +127,426 @@ def funding_settlements_lost(spark: SparkSession, folder: str) -> DataFrame:
     """Settlements inside a symbol's matrix span whose hour the joins dropped."""
     t = _feeds(spark, folder)
     return matrix.lost_settlements(t, matrix.feature_matrix(t))
+
+
+# -- decoding and screening ------------------------------------------------------------
+
+
+def _decoded(spark: SparkSession, folder: str, spec) -> DataFrame:
+    rows = pg.decode_feed(src.read_pages(spark, folder), spec)
+    return rows.select(*pg.decoded_columns(spec))
+
+
+def decode_klines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed candle rows of every good klines page."""
+    return _decoded(spark, folder, KLINES)
+
+
+def decode_index_price_klines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed index candle rows of every good indexPriceKlines page."""
+    return _decoded(spark, folder, INDEX_PRICE_KLINES)
+
+
+def decode_funding_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed settlement rows of every good fundingRate page."""
+    return _decoded(spark, folder, FUNDING_RATE)
+
+
+def decode_open_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed open interest rows of every good openInterestHist page."""
+    return _decoded(spark, folder, OPEN_INTEREST)
+
+
+def decode_global_ls_account_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed all-account long/short rows."""
+    return _decoded(spark, folder, GLOBAL_LS_ACCOUNT_RATIO)
+
+
+def decode_top_ls_account_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed top-trader account long/short rows."""
+    return _decoded(spark, folder, TOP_LS_ACCOUNT_RATIO)
+
+
+def decode_top_ls_position_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed top-trader position long/short rows."""
+    return _decoded(spark, folder, TOP_LS_POSITION_RATIO)
+
+
+def screen_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series-batch: pages, whether a bad page voided it, and the first bad page."""
+    return pg.screen_pages(src.read_pages(spark, folder))
+
+
+def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page that must not be loaded, with the reason, written to its own table."""
+    out = f"{run_dir(spark, 'quarantine')}/quarantined_pages"
+    pg.quarantine_pages(src.read_pages(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series-batch and wire field, the type its values coerce to, all or nothing."""
+    return pg.infer_field_types(src.read_pages(spark, folder))
+
+
+def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
+    """One candle per series and open time among repeated deliveries: the last arrival wins."""
+    rows = pg.decode_feed(src.read_pages(spark, folder), KLINES)
+    kept = sr.keep_last(rows.select(*KLINES.columns, *sr.ARRIVAL), KLINES.key_cols)
+    return kept.select("symbol", "period", "open_time", "page_id", *KLINES.value_cols)
+
+
+def closed_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded candles and index candles that had closed when fetched."""
+    pages = src.read_pages(spark, folder)
+    frames = []
+    for spec in (KLINES, INDEX_PRICE_KLINES):
+        rows = sr.closed_only(pg.decode_feed(pages, spec))
+        frames.append(rows.select("page_id", "pos", F.lit(spec.endpoint).alias("endpoint"), "symbol", "period",
+                                  "open_time", "close_time"))
+    return frames[0].unionByName(frames[1])
+
+
+def append_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored candles and newly decoded candles in one bag, tagged with their origin."""
+    stored = src.read_feed_table(spark, folder, KLINES).select(
+        *KLINES.columns, F.lit("stored").alias("source"),
+        F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("int").alias("pos"),
+    )
+    pages = pg.decode_feed(src.read_pages(spark, folder), KLINES).select(
+        *KLINES.columns, F.lit("page").alias("source"), "page_id", "pos"
+    )
+    return stored.unionByName(pages)
+
+
+# -- load state --------------------------------------------------------------------------
+
+# Fixed clock of the state jobs: 2024-07-01 00:00 UTC.
+STATE_NOW_MS = 1719792000000
+
+
+def read_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Current mark of every series from the appended state rows."""
+    return mk.current_marks(src.read_watermark_rows(spark, folder))
+
+
+def _decoded_all(pages: DataFrame) -> DataFrame:
+    frames = []
+    for spec in FEEDS:
+        rows = pg.decode_feed(pages, spec)
+        frames.append(rows.select("page_id", "pos", "symbol", F.lit(spec.endpoint).alias("endpoint"), "period",
+                                  F.col(spec.time_col).alias("time")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def after_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded rows newer than their own series' current mark."""
+    rows = _decoded_all(src.read_pages(spark, folder))
+    marks = mk.current_marks(src.read_watermark_rows(spark, folder))
+    return mk.after_mark(mk.mark_of(rows, marks)).select(
+        "page_id", "pos", "symbol", "endpoint", "period", "time", "mark"
+    )
+
+
+def backfill_window(spark: SparkSession, folder: str) -> DataFrame:
+    """First-load rows of series without state: launch-bounded candles and funding, newest derivatives."""
+    pages = src.read_pages(spark, folder)
+    state = src.read_watermark_rows(spark, folder).select(*mk.SERIES).distinct()
+    frames = []
+    for spec in FEEDS:
+        rows = pg.decode_feed(pages, spec).select(
+            "page_id", "pos", "symbol", F.lit(spec.endpoint).alias("endpoint"), "period",
+            F.col(spec.time_col).alias("time"),
+        )
+        fresh = rows.alias("r").join(state.alias("m"), mk.series_match("r", "m"), "left_anti")
+        frames.append(mk.first_load_window(fresh, spec))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _loadable_max(pages: DataFrame, marks: DataFrame) -> DataFrame:
+    parsed = ing.parse_pages(pages.dropDuplicates(["page_id"]))
+    frames = []
+    for spec in FEEDS:
+        rows = mk.after_mark(mk.mark_of(ing.candidates(parsed, spec), marks))
+        frames.append(rows.groupBy(*mk.SERIES).agg(F.max("time").alias("loaded_max")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' new mark after a load: the greatest loaded time, never moving back."""
+    marks = mk.current_marks(src.read_watermark_rows(spark, folder))
+    return mk.advance(_loadable_max(src.read_pages(spark, folder), marks), marks)
+
+
+def write_watermarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the new state rows of a load and return the resulting current marks."""
+    state_rows = src.read_watermark_rows(spark, folder)
+    marks = mk.current_marks(state_rows)
+    moved = mk.state_rows(mk.advance(_loadable_max(src.read_pages(spark, folder), marks), marks), STATE_NOW_MS)
+    store = FeedStore(spark, f"{run_dir(spark, 'state')}/store")
+    store.append_state(state_rows)
+    store.append_state(moved)
+    return mk.current_marks(store.state())
+
+
+def plan_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The request every run implies per symbol and feed from current marks."""
+    marks = mk.current_marks(src.read_watermark_rows(spark, folder))
+    return mk.plan_requests(src.read_runs(spark, folder), marks)
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, symbol and feed: what the run's own fetch delivered."""
+    return ing.fetch_report(src.read_runs(spark, folder), src.read_pages(spark, folder).dropDuplicates(["page_id"]))
+
+
+def series_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each series' mark trails 2024-07-01, flagging unrecoverable derivatives gaps."""
+    return audit.series_freshness(mk.current_marks(src.read_watermark_rows(spark, folder)), STATE_NOW_MS)
+
+
+def watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' mark against its stored data."""
+    return audit.watermark_audit(_feeds(spark, folder), mk.current_marks(src.read_watermark_rows(spark, folder)))
+
+
+# -- loads -------------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, folder: str, label: str, feeds=FEEDS) -> tuple[FeedStore, str]:
+    """A fresh store seeded with the folder's stored feeds and state rows, and a work folder."""
+    root = run_dir(spark, label)
+    store = FeedStore(spark, f"{root}/store")
+    for spec in feeds:
+        store.write(src.read_feed_table(spark, folder, spec), spec)
+    store.append_state(src.read_watermark_rows(spark, folder))
+    return store, f"{root}/work"
+
+
+def _ingest_one(spark: SparkSession, folder: str, spec) -> DataFrame:
+    store, work = _store(spark, folder, f"ingest-{spec.table}", (spec,))
+    ing.ingest(spark, store, src.read_pages(spark, folder), work, (spec,))
+    return store.scan(spec)
+
+
+def ingest_klines(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of landed klines pages; returns the whole table after the load."""
+    return _ingest_one(spark, folder, KLINES)
+
+
+def ingest_index_price_klines(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, INDEX_PRICE_KLINES)
+
+
+def ingest_funding_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, FUNDING_RATE)
+
+
+def ingest_open_interest(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, OPEN_INTEREST)
+
+
+def ingest_global_ls_account_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, GLOBAL_LS_ACCOUNT_RATIO)
+
+
+def ingest_top_ls_account_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, TOP_LS_ACCOUNT_RATIO)
+
+
+def ingest_top_ls_position_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, TOP_LS_POSITION_RATIO)
+
+
+def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One collector run over all landed pages: all seven feeds, one summary row per series."""
+    store, work = _store(spark, folder, "ingest-run")
+    loads = ing.ingest(spark, store, src.read_pages(spark, folder), work)
+    parsed = spark.read.parquet(f"{work}/parsed")
+    return ing.summarize(store, src.read_runs(spark, folder), parsed, loads)
+
+
+def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily job: load every landed page into the seven feeds, then rebuild the feature matrix."""
+    store, work = _store(spark, folder, "refresh")
+    ing.ingest(spark, store, src.read_pages(spark, folder), work)
+    return matrix.feature_matrix(FeedTables({s.table: store.scan(s) for s in FEEDS}))
+
+
+def replay_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed runs applied one at a time in batch order; returns klines after the last step."""
+    store, work = _store(spark, folder, "replay", (KLINES,))
+    ing.ingest(spark, store, src.read_pages(spark, folder), work, (KLINES,), replay=True)
+    return store.scan(KLINES)
+
+
+def resume_after_crash(spark: SparkSession, folder: str) -> DataFrame:
+    """A klines load stopped after its data write, rerun: ends like one clean load."""
+    store, work = _store(spark, folder, "resume", (KLINES,))
+    pages = src.read_pages(spark, folder)
+    ing.ingest(spark, store, pages, f"{work}/first", (KLINES,), write_marks=False)
+    ing.ingest(spark, store, pages, f"{work}/second", (KLINES,))
+    return store.scan(KLINES)
+
+
+def upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge screened, closed, last-arriving candles into the stored table; new rows win whole."""
+    store, work = _store(spark, folder, "upsert", (KLINES,))
+    parsed = ing.stage_parsed(ing.parse_pages(src.read_pages(spark, folder)), f"{work}/parsed")
+    rows = ing.candidates(parsed, KLINES)
+    new = sr.keep_last(rows.select(*KLINES.columns, *sr.ARRIVAL), KLINES.key_cols)
+    store.upsert(KLINES, new.select(*KLINES.columns))
+    return store.scan(KLINES)
+
+
+# -- store operations ---------------------------------------------------------------------
+
+# Symbols read by the enumerated scan: one present, one that never traded.
+SCAN_SYMBOLS = ["QZXUSDT", "ABSENTUSDT"]
+
+
+def write_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write klines partitioned by period and symbol, rewrite one symbol, and read the folder back."""
+    klines = src.read_feed_table(spark, folder, KLINES)
+    store = FeedStore(spark, f"{run_dir(spark, 'write-feed')}/store")
+    store.write(klines, KLINES)
+    store.write(klines.where(F.col("symbol") == "QZXUSDT"), KLINES)
+    return store.scan(KLINES)
+
+
+def scan_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of the stored klines at the 15m period only."""
+    store, _ = _store(spark, folder, "scan-feed", (KLINES,))
+    return store.scan(KLINES, period="15m")
+
+
+def scan_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored klines of an enumerated symbol list, reading only those symbols' folders."""
+    store, _ = _store(spark, folder, "scan-symbols", (KLINES,))
+    return store.scan_symbols(KLINES, SCAN_SYMBOLS)
+
+
+def register_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven stored feeds and the feature matrix made queryable by SQL name, with row counts."""
+    store, _ = _store(spark, folder, "register")
+    stored = FeedTables({s.table: store.scan(s) for s in FEEDS})
+    return store.register({"feature_matrix": matrix.feature_matrix(stored)})
+
+
+def sort_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored klines written sorted by series and time; each row's position in its series."""
+    store, _ = _store(spark, folder, "sort-series", (KLINES,))
+    rows = store.scan(KLINES).select("symbol", "period", "open_time")
+    return sr.positions(rows, "open_time", ["symbol", "period"])
+
+
+def materialize_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature matrix written as Parquet partitioned by symbol, read back."""
+    out = f"{run_dir(spark, 'matrix')}/feature_matrix"
+    return matrix.materialize(matrix.feature_matrix(_feeds(spark, folder)), out)
+
+
+# -- series operators ---------------------------------------------------------------------
+
+# Rows per page of the candle paging manifest.
+PAGE_LIMIT = 1500
+# Newest rows kept per derivatives series.
+CAP_ROWS = 500
+
+
+def paginate(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyset paging manifest of each stored candle series, 1500 rows per page."""
+    return sr.paginate(src.read_feed_table(spark, folder, KLINES), "open_time", ["symbol", "period"], PAGE_LIMIT)
+
+
+def cap_per_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest 500 rows of each stored derivatives series."""
+    t = _feeds(spark, folder)
+    frames = [
+        sr.newest(t[s.table].select("symbol", "period", "timestamp"), "timestamp", ["symbol", "period"], CAP_ROWS)
+        .select(F.lit(s.table).alias("feed"), "symbol", "period", "timestamp")
+        for s in DERIVATIVE_FEEDS
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def resample_klines(spark: SparkSession, folder: str) -> DataFrame:
+    """5-minute candles rolled up to hourly candles."""
+    return sr.resample_candles(src.read_feed_table(spark, folder, KLINES), KLINES, "5m", "1h")
+
+
+def resample_index_price_klines(spark: SparkSession, folder: str) -> DataFrame:
+    """5-minute index candles rolled up to hourly index candles."""
+    return sr.resample_candles(src.read_feed_table(spark, folder, INDEX_PRICE_KLINES), INDEX_PRICE_KLINES, "5m", "1h")
+
+
+_SNAPSHOT_COLUMNS = ["sumopeninterest", "sumopeninterestvalue", "cmccirculatingsupply", "longaccount",
+                     "longshortratio", "shortaccount"]
+
+
+def resample_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """5-minute open interest and long/short snapshots rolled up to hourly snapshots."""
+    t = _feeds(spark, folder)
+    frames = []
+    for s in DERIVATIVE_FEEDS:
+        r = sr.resample_snapshots(t[s.table], s, "5m", "1h")
+        frames.append(r.select(F.lit(s.table).alias("feed"), "symbol", "period", "timestamp",
+                               *[F.col(c) if c in s.value_cols else F.lit(None).cast("double").alias(c)
+                                 for c in _SNAPSHOT_COLUMNS]))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def feature_matrix_from_subhour(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature matrix from 5-minute feeds, each rolled up to hourly rows first."""
+    t = _feeds(spark, folder)
+    hourly = t.map(lambda s, df: sr.resample_to_hour(df, s, "5m") if s.periodic else df)
+    return matrix.feature_matrix(hourly, period="1h")
+
+
+def floor_to_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Funding settlement times aligned to their hour, with the drift."""
+    f = src.read_feed_table(spark, folder, FUNDING_RATE)
+    ts = floor_time("fundingtime", HOUR_MS)
+    return f.select("symbol", "fundingtime", ts.alias("ts"), (F.col("fundingtime") - ts).alias("drift_ms"))
+
+
+def forward_fill_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles with their settled funding rate carried forward per symbol."""
+    t = _feeds(spark, folder)
+    joined = fx.join_funding(t.klines, t.funding_rate)
+    return forward_fill(joined, "raw_funding", "funding_rate", "ts").select("symbol", "ts", "raw_funding", "funding_rate")
+
+
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored series: rows, span and missing periods."""
+    return audit.feed_coverage(_feeds(spark, folder))
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hole in every stored periodic series."""
+    return audit.series_gaps(_feeds(spark, folder))
+
+
+def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed candles delivered more than once with different values."""
+    return audit.conflicting_redeliveries(src.read_pages(spark, folder))
+
+
+def late_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that landed after a run that started later."""
+    return audit.late_batches(src.read_runs(spark, folder))

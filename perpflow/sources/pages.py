@@ -197,10 +197,10 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def good_rows(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Decoded rows whose series-batch has no bad page."""
-    failed = pages.where(~is_good_page()).select(*SERIES_BATCH).distinct()
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SERIES_BATCH]
+def good_rows(rows: DataFrame, pages: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Decoded rows of one feed whose series-batch has no bad page."""
+    failed = pages.where((F.col("endpoint") == spec.endpoint) & ~is_good_page()).select(*SERIES_BATCH).distinct()
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SERIES_BATCH if c != "endpoint"]
     return rows.alias("r").join(failed.alias("b"), cond, "left_anti").select("r.*")
 
 
