@@ -145,11 +145,12 @@ def load_feed(
         step_marks = None
     extra = [] if spec.periodic else ["period"]
     loaded = keep_last(rows.select(*spec.columns, *extra, "endpoint", "time", *ARRIVAL), spec.key_cols)
+    # Written once: the counts, the upsert and the marks all read these files,
+    # never the lazy plan, which would see the marks this load appends.
     loaded = _materialize(loaded, f"{work}/loaded/{spec.table}")
     stats = loaded.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("new_rows"), F.max("time").alias("loaded_max")
     )
-    stats = _materialize(stats, f"{work}/stats/{spec.table}")
     store.upsert(spec, loaded.select(*spec.columns))
     if write_marks:
         stamp = stamp_after(state, now_ms)
