@@ -326,8 +326,7 @@ def _store(spark: SparkSession, folder: str, label: str, feeds=FEEDS) -> tuple[F
     """A fresh store seeded with the folder's stored feeds and state rows, and a work folder."""
     root = run_dir(spark, label)
     store = FeedStore(spark, f"{root}/store")
-    for spec in feeds:
-        store.write(src.read_feed_table(spark, folder, spec), spec)
+    store.bootstrap(src.read_feed_tables(spark, folder), feeds)
     store.append_state(src.read_watermark_rows(spark, folder))
     return store, f"{root}/work"
 

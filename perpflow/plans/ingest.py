@@ -27,6 +27,7 @@ batch of its series (and the initial mark).
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,10 +110,11 @@ def stamp_after(state: DataFrame, now_ms: int | None) -> int:
 
 @dataclass
 class FeedLoad:
-    """What one feed load did: per-series counts, written before the marks."""
+    """What one feed load did: per-series counts, and the state rows it owes."""
 
     spec: FeedSpec
     stats: DataFrame  # symbol, endpoint, period, new_rows, loaded_max
+    marks: DataFrame | None = None  # state rows to append once the data is written
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -151,15 +153,14 @@ def load_feed(
     stats = loaded.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("new_rows"), F.max("time").alias("loaded_max")
     )
-    store.upsert(spec, loaded.select(*spec.columns))
-    if write_marks:
-        stamp = stamp_after(state, now_ms)
-        if step_marks is None:
-            moved = mk.state_rows(mk.advance(stats, marks), stamp)
-        else:
-            moved = mk.state_rows(step_marks, stamp)
-        store.append_state(moved)
-    return FeedLoad(spec, stats)
+    staged = store.upsert(spec, loaded.select(*spec.columns))
+    if staged is None or not write_marks:
+        # Nothing above the marks (no data, no mark moves), or marks are left to the caller.
+        return FeedLoad(spec, stats)
+    stamp = stamp_after(state, now_ms)
+    moved = mk.state_rows(step_marks if step_marks is not None else mk.advance(stats, marks), stamp)
+    moved = _materialize(moved, f"{work}/marks")
+    return FeedLoad(spec, stats, moved)
 
 
 def _replay_filter(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -196,11 +197,27 @@ def ingest(
     write_marks: bool = True,
     replay: bool = False,
 ) -> list[FeedLoad]:
-    """Load landed pages into every listed feed; failures stay within their series."""
+    """Load landed pages into every listed feed; failures stay within their series.
+
+    The feeds load as concurrent Spark jobs (they touch disjoint tables). Their
+    watermark rows are appended in one write after every feed's data is in
+    place, so a load that stops early leaves marks behind its data, never
+    ahead of it.
+    """
     parsed = stage_parsed(parse_pages(pages), f"{work}/parsed")
-    return [
-        load_feed(store, parsed, spec, f"{work}/{spec.table}", now_ms, write_marks, replay) for spec in feeds
-    ]
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        futures = [
+            pool.submit(load_feed, store, parsed, spec, f"{work}/{spec.table}", now_ms, write_marks, replay)
+            for spec in feeds
+        ]
+        loads = [f.result() for f in futures]
+    owed = [ld.marks for ld in loads if ld.marks is not None]
+    if owed:
+        rows = owed[0]
+        for m in owed[1:]:
+            rows = rows.unionByName(m)
+        store.append_state(rows)
+    return loads
 
 
 def summarize(store: FeedStore, runs: DataFrame, parsed: DataFrame, loads: list[FeedLoad]) -> DataFrame:

@@ -73,26 +73,40 @@ def _time_bounds(df: DataFrame, time_col: str, lo_raw: int | None, hi_raw: int |
     return df
 
 
+def tag_feed(df: DataFrame, spec, period: str | None = "1h", on_zero: str = "null", lo_raw=None, hi_raw=None,
+             values: bool = True) -> DataFrame:
+    """One feed's rows as matrix inputs: ``(symbol, ts, t, feed_id)`` plus that feed's values.
+
+    Every feed maps to the same wide schema (other feeds' columns absent), so
+    the seven can be unioned and aggregated per hour in one shuffle.
+    """
+    df = _time_bounds(fx.at_period(df, spec, period), spec.time_col, lo_raw, hi_raw)
+    key = [F.col("symbol"), floor_time(spec.time_col, HOUR_MS).alias("ts"), F.col(spec.time_col).alias("t"),
+           F.lit(_FEED_ID[spec.table]).alias("feed_id")]
+    if spec is KLINES:
+        vals = [F.col(c) for c in fx.BAR_COLUMNS] + [fx.taker_ls_ratio(on_zero).alias("taker_ls_ratio")]
+        return df.select(*key, *(vals if values else []))
+    src, name = fx.FEATURE_OF[spec.table]
+    keep = values or spec is FUNDING_RATE
+    return df.select(*key, *([F.col(src).alias(name)] if keep else []))
+
+
+def tagged_schema_frame(df: DataFrame) -> DataFrame:
+    """Fill in every matrix input column, so tagged rows of any feed share one schema."""
+    for name in [*_KLINES_VALUES, *(fx.FEATURE_OF[s.table][1] for s in (*JOINED_FEEDS, FUNDING_RATE))]:
+        if name not in df.columns:
+            dtype = "bigint" if name == "num_trades" else "double"
+            df = df.withColumn(name, F.lit(None).cast(dtype))
+    return df.select("symbol", "ts", "t", "feed_id", *_KLINES_VALUES,
+                     *(fx.FEATURE_OF[s.table][1] for s in (*JOINED_FEEDS, FUNDING_RATE)))
+
+
 def _tagged_parts(tables, period: str | None, on_zero: str, lo_raw, hi_raw, values: bool = True) -> DataFrame:
     """Union of the seven hourly projections, each row tagged with its feed and raw time."""
-    parts = []
-    k = _time_bounds(fx.at_period(tables.klines, KLINES, period), "open_time", lo_raw, hi_raw)
-    cols = [F.col(c) for c in fx.BAR_COLUMNS] + [fx.taker_ls_ratio(on_zero).alias("taker_ls_ratio")] if values else []
-    parts.append(
-        k.select("symbol", floor_time("open_time", HOUR_MS).alias("ts"), F.col("open_time").alias("t"),
-                 F.lit(_FEED_ID["klines"]).alias("feed_id"), *cols)
-    )
-    for spec in (*JOINED_FEEDS, FUNDING_RATE):
-        src, name = fx.FEATURE_OF[spec.table]
-        df = _time_bounds(fx.at_period(tables[spec.table], spec, period), spec.time_col, lo_raw, hi_raw)
-        vals = [F.col(src).alias(name)] if values or spec is FUNDING_RATE else []
-        parts.append(
-            df.select("symbol", floor_time(spec.time_col, HOUR_MS).alias("ts"), F.col(spec.time_col).alias("t"),
-                      F.lit(_FEED_ID[spec.table]).alias("feed_id"), *vals)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    out = None
+    for spec in (KLINES, *JOINED_FEEDS, FUNDING_RATE):
+        part = tag_feed(tables[spec.table], spec, period, on_zero, lo_raw, hi_raw, values)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
 
@@ -124,6 +138,13 @@ def _hour_rows(tagged: DataFrame, values: bool = True) -> DataFrame:
     return grouped.withColumn("joined", all_six)
 
 
+def matrix_from_tagged(tagged: DataFrame, on_zero: str = "null", bucket_ms: int = FILL_BUCKET_MS) -> DataFrame:
+    """The matrix (fill mode) from tagged input rows of any subset of symbols' full history."""
+    hours = _hour_rows(with_fill_bucket(tagged, "ts", bucket_ms))
+    filled = forward_fill(hours.where("joined"), "raw_funding", "funding_rate", "ts", bucket_ms=bucket_ms)
+    return filled.withColumn("basis_rate", fx.basis_rate("close", "index_close", on_zero)).select(*MATRIX_COLUMNS)
+
+
 def _funding_by_hour(funding: DataFrame, lo_raw=None, hi_raw=None) -> DataFrame:
     """One settlement per ``(symbol, hour)``: the latest one with a rate."""
     f = _time_bounds(funding, "fundingtime", lo_raw, hi_raw)

@@ -14,9 +14,11 @@ the rows still writes many bounded files. Files are sorted by time, so Parquet
 min/max statistics skip row groups for time-range reads.
 
 Writes replace only the partitions present in the written rows (dynamic
-partition overwrite). An upsert first writes its merged partitions to a
-staging folder and only then publishes them, so an interrupted publish can be
-replayed from staging without losing stored rows.
+partition overwrite). An upsert first writes the complete merged rows of
+every partition it touches to a staging folder, then moves those partition
+folders into the table one by one. A partition leaves staging only by being
+moved, so an interrupted publish is finished by running it again, and no
+stored row is ever lost between the old and the new version of a partition.
 """
 
 from __future__ import annotations
@@ -76,6 +78,22 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
+    def leaf_dirs(self, path: str, depth: int) -> list[str]:
+        """Directories exactly ``depth`` levels below ``path`` (partition folders)."""
+        p, fs = self._fs(path.rstrip("/") + "/*" * depth)
+        found = fs.globStatus(p)
+        return sorted(str(s.getPath().toString()) for s in (found or []) if s.isDirectory())
+
+    def replace_dir(self, source: str, target: str) -> None:
+        """Move ``source`` to ``target``, removing what ``target`` held first."""
+        src_p, fs = self._fs(source)
+        dst_p, _ = self._fs(target)
+        if fs.exists(dst_p):
+            fs.delete(dst_p, True)
+        fs.mkdirs(dst_p.getParent())
+        if not fs.rename(src_p, dst_p):
+            raise OSError(f"could not move {source} to {target}")
+
 
 class FeedStore:
     """Read, write and upsert the seven feed tables and the load state under one root."""
@@ -180,14 +198,19 @@ class FeedStore:
         return stage
 
     def publish(self, spec: FeedSpec, stage: str) -> None:
-        """Copy a staged load into the feed table, replacing its partitions; safe to repeat."""
-        staged = self._read_raw(spec, stage)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols(spec))
-            .parquet(self.path(spec))
-        )
+        """Move a staged load's partition folders into the feed table, replacing those partitions.
+
+        Each staged partition holds the complete merged rows of that
+        partition, so it replaces the stored one whole. A partition leaves
+        staging only by its move, so an interrupted publish is finished by
+        running it again: moved partitions are gone from staging, the rest
+        are still there.
+        """
+        depth = len(partition_cols(spec))
+        table = self.path(spec)
+        for leaf in self.fs.leaf_dirs(stage, depth):
+            rel = "/".join(leaf.rstrip("/").split("/")[-depth:])
+            self.fs.replace_dir(leaf, f"{table}/{rel}")
         self.fs.touch(f"{stage}/{PUBLISHED}")
 
     def pending_stages(self, spec: FeedSpec) -> list[str]:
@@ -201,10 +224,13 @@ class FeedStore:
             self.publish(spec, stage)
         return len(pending)
 
-    def bootstrap(self, tables) -> None:
-        """Load all seven feeds from existing flat tables, e.g. a first migration."""
-        for spec in FEEDS:
-            self.write(tables[spec.table], spec)
+    def bootstrap(self, tables, feeds: tuple[FeedSpec, ...] = FEEDS) -> None:
+        """Load feeds from existing flat tables, e.g. a first migration; one concurrent job per feed."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+            for f in [pool.submit(self.write, tables[spec.table], spec) for spec in feeds]:
+                f.result()
 
     # -- state ---------------------------------------------------------------
 
