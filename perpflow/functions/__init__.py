@@ -2,18 +2,18 @@
 
 from .numbers import ratio, round_half_away, to_bigint, to_double
 from .text import split_symbols
-from .timecols import ceil_time, elapsed_ms, epoch_ms, floor_time, month_of, period_ms
+from .timecols import ceil_time, elapsed_ms, epoch_ms, floor_time, period_ms, year_of
 
 __all__ = [
     "ceil_time",
     "elapsed_ms",
     "epoch_ms",
     "floor_time",
-    "month_of",
     "period_ms",
     "ratio",
     "round_half_away",
     "split_symbols",
     "to_bigint",
     "to_double",
+    "year_of",
 ]

@@ -52,19 +52,10 @@ def period_ms(col: Column | str) -> Column:
     return expr.otherwise(F.lit(None).cast("bigint"))
 
 
-def month_of(col: Column | str) -> Column:
-    """Calendar month ``yyyymm`` (UTC) of an epoch-ms column, as an int partition value."""
+def year_of(col: Column | str) -> Column:
+    """Calendar year (UTC) of an epoch-ms column, as an int partition value."""
     c = F.col(col) if isinstance(col, str) else col
-    day = F.date_from_unix_date(F.floor(c / DAY_MS).cast("int"))
-    return (F.year(day) * 100 + F.month(day)).cast("int")
-
-
-def month_of_ms(ms: int) -> int:
-    """``yyyymm`` of a literal epoch-ms value, matching :func:`month_of`."""
-    import datetime as _dt
-
-    d = _dt.datetime.fromtimestamp(ms / 1000, tz=_dt.timezone.utc)
-    return d.year * 100 + d.month
+    return F.year(F.date_from_unix_date(F.floor(c / DAY_MS).cast("int"))).cast("int")
 
 
 def iso_utc(ms: int) -> str:

@@ -6,7 +6,7 @@ A load of one feed, for all symbols at once:
 2. decode the good pages; drop candles still open when fetched;
 3. keep rows above their series' current mark (all rows without a mark);
 4. keep the last arrival per key, by ``(batch_id, page_no, pos)``;
-5. upsert into the store, rewriting only touched months of touched series;
+5. upsert into the store, rewriting only touched years of touched series;
 6. only then append a watermark row per series that gained rows: the
    greatest loaded time, never lower than before.
 
@@ -204,7 +204,8 @@ def ingest(
     place, so a load that stops early leaves marks behind its data, never
     ahead of it.
     """
-    parsed = stage_parsed(parse_pages(pages), f"{work}/parsed")
+    wanted = pages.where(F.col("endpoint").isin(*[spec.endpoint for spec in feeds]))
+    parsed = stage_parsed(parse_pages(wanted), f"{work}/parsed")
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
         futures = [
             pool.submit(load_feed, store, parsed, spec, f"{work}/{spec.table}", now_ms, write_marks, replay)

@@ -2,16 +2,18 @@
 
 Layout under a store root::
 
-    {root}/{table}/period={p}/symbol={s}/month={yyyymm}/part-*.parquet
-    {root}/funding_rate/symbol={s}/month={yyyymm}/part-*.parquet
+    {root}/{table}/period={p}/symbol={s}/year={yyyy}/part-*.parquet
+    {root}/funding_rate/symbol={s}/year={yyyy}/part-*.parquet
     {root}/_state/watermarks/part-*.parquet
     {root}/_staging/{table}/{load_id}/...
 
-A series is a ``period=/symbol=`` directory (funding: ``symbol=``). Month
-sub-partitions bound every file by time, so an upsert rewrites only the
-months it touches, never a series' whole history, and a symbol with most of
-the rows still writes many bounded files. Files are sorted by time, so Parquet
-min/max statistics skip row groups for time-range reads.
+A series is a ``period=/symbol=`` directory (funding: ``symbol=``). A series
+holds at most one row per period, so its size is bounded by its time span;
+yearly sub-partitions bound every file further (a 5-minute series-year is
+about 105,000 rows), so an upsert rewrites only the years it touches, never a
+series' whole history, while files stay large enough to scan efficiently.
+Files are sorted by time, so Parquet min/max statistics skip row groups for
+time-range reads.
 
 Writes replace only the partitions present in the written rows (dynamic
 partition overwrite). An upsert first writes the complete merged rows of
@@ -31,20 +33,20 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ..feeds import FEEDS, FeedSpec
-from ..functions.timecols import month_of
+from ..functions.timecols import year_of
 from .tables import WATERMARKS_SCHEMA
 
-MONTH = "month"
+TIME_PART = "year"
 PUBLISHED = "_PUBLISHED"
 
 
 def partition_cols(spec: FeedSpec) -> list[str]:
-    """Partition columns of a stored feed: period (if any), symbol, month."""
-    return (["period"] if spec.periodic else []) + ["symbol", MONTH]
+    """Partition columns of a stored feed: period (if any), symbol, year."""
+    return (["period"] if spec.periodic else []) + ["symbol", TIME_PART]
 
 
 def _stored_schema(spec: FeedSpec) -> T.StructType:
-    return T.StructType(list(spec.schema.fields) + [T.StructField(MONTH, T.IntegerType())])
+    return T.StructType(list(spec.schema.fields) + [T.StructField(TIME_PART, T.IntegerType())])
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -161,12 +163,12 @@ class FeedStore:
         return out.select(*spec.columns)
 
     def write(self, df: DataFrame, spec: FeedSpec, path: str | None = None) -> None:
-        """Write feed rows, replacing only the ``period/symbol/month`` partitions they touch.
+        """Write feed rows, replacing only the ``period/symbol/year`` partitions they touch.
 
         Each partition is written by one task as one file sorted by time.
         """
         parts = partition_cols(spec)
-        out = df.select(*spec.columns).withColumn(MONTH, month_of(spec.time_col))
+        out = df.select(*spec.columns).withColumn(TIME_PART, year_of(spec.time_col))
         (
             out.repartition(*parts)
             .sortWithinPartitions(*parts, spec.time_col)
@@ -179,21 +181,21 @@ class FeedStore:
     def upsert(self, spec: FeedSpec, new_rows: DataFrame) -> str | None:
         """Merge rows into a feed: each new row replaces the stored row of its key whole.
 
-        ``new_rows`` must hold at most one row per key. Only the months the new
+        ``new_rows`` must hold at most one row per key. Only the years the new
         rows touch are read, merged and rewritten. Returns the staging folder
         of this load, or None when there was nothing to write.
         """
         parts = partition_cols(spec)
-        new = new_rows.select(*spec.columns).withColumn(MONTH, month_of(spec.time_col))
-        first_month = new.agg(F.min(MONTH)).first()[0]
-        if first_month is None:
+        new = new_rows.select(*spec.columns).withColumn(TIME_PART, year_of(spec.time_col))
+        first_year = new.agg(F.min(TIME_PART)).first()[0]
+        if first_year is None:
             return None
         touched = new.select(*parts).distinct()
-        stored = self._read_raw(spec).where(F.col(MONTH) >= F.lit(first_month)).join(touched, parts, "left_semi")
+        stored = self._read_raw(spec).where(F.col(TIME_PART) >= F.lit(first_year)).join(touched, parts, "left_semi")
         kept = stored.join(new.select(*spec.key_cols), spec.key_cols, "left_anti")
         merged = kept.unionByName(new)
         stage = f"{self.staging_path(spec)}/{uuid.uuid4().hex}"
-        self.write(merged.drop(MONTH), spec, stage)
+        self.write(merged.drop(TIME_PART), spec, stage)
         self.publish(spec, stage)
         return stage
 
