@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from perpflow import jobs
@@ -20,6 +22,16 @@ def test_job_matches_reference_sql(spark, name):
     assert_same_rows(got, duck(folder, reference_sql(name)))
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    """Nulls, repeated pages and repeated state rows give the same answers as the SQL."""
+    folder = data_folder("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables")
+    got = getattr(jobs, name)(spark, folder)
+    assert_same_rows(got, duck(folder, reference_sql(name)))
+
+
 def test_matrix_plans_agree(spark):
     folder = data_folder("sf0.01")
     expected = duck(folder, reference_sql("feature_matrix"))
