@@ -57,6 +57,14 @@ MATRIX_COLUMNS = [
     "funding_rate",
 ]
 
+def matrix_schema():
+    """The 15 matrix columns and their types."""
+    from pyspark.sql import types as T
+
+    types = {"symbol": T.StringType(), "ts": T.LongType(), "num_trades": T.LongType()}
+    return T.StructType([T.StructField(c, types.get(c, T.DoubleType())) for c in MATRIX_COLUMNS])
+
+
 # Feeds of the inner joins, in join order (the short derivatives feeds first).
 JOINED_FEEDS = (OPEN_INTEREST, GLOBAL_LS_ACCOUNT_RATIO, TOP_LS_ACCOUNT_RATIO, TOP_LS_POSITION_RATIO,
                 INDEX_PRICE_KLINES)
@@ -110,7 +118,7 @@ def _tagged_parts(tables, period: str | None, on_zero: str, lo_raw, hi_raw, valu
     return out
 
 
-def _hour_rows(tagged: DataFrame, values: bool = True) -> DataFrame:
+def hour_rows(tagged: DataFrame, values: bool = True) -> DataFrame:
     """One row per ``(symbol, ts)``: which feeds have it, and each feed's values.
 
     A feed's values come whole from its row with the greatest raw time in the
@@ -138,13 +146,6 @@ def _hour_rows(tagged: DataFrame, values: bool = True) -> DataFrame:
     return grouped.withColumn("joined", all_six)
 
 
-def matrix_from_tagged(tagged: DataFrame, on_zero: str = "null", bucket_ms: int = FILL_BUCKET_MS) -> DataFrame:
-    """The matrix (fill mode) from tagged input rows of any subset of symbols' full history."""
-    hours = _hour_rows(with_fill_bucket(tagged, "ts", bucket_ms))
-    filled = forward_fill(hours.where("joined"), "raw_funding", "funding_rate", "ts", bucket_ms=bucket_ms)
-    return filled.withColumn("basis_rate", fx.basis_rate("close", "index_close", on_zero)).select(*MATRIX_COLUMNS)
-
-
 def _funding_by_hour(funding: DataFrame, lo_raw=None, hi_raw=None) -> DataFrame:
     """One settlement per ``(symbol, hour)``: the latest one with a rate."""
     f = _time_bounds(funding, "fundingtime", lo_raw, hi_raw)
@@ -169,7 +170,7 @@ def _carry_in_seed(tables, period, funding: str, lo_raw: int) -> DataFrame:
         f = tables.funding_rate.where((F.col("fundingtime") < F.lit(lo_raw)) & F.col("fundingrate").isNotNull())
         return f.groupBy("symbol").agg(F.max_by("fundingrate", "fundingtime").alias("seed"))
     hist = with_fill_bucket(_tagged_parts(tables, period, "null", None, lo_raw, values=False), "ts")
-    hours = _hour_rows(hist, values=False).where(F.col("joined") & F.col("raw_funding").isNotNull())
+    hours = hour_rows(hist, values=False).where(F.col("joined") & F.col("raw_funding").isNotNull())
     return hours.groupBy("symbol").agg(F.max_by("raw_funding", "ts").alias("seed"))
 
 
@@ -200,7 +201,7 @@ def feature_matrix(
 
     if method == "aligned":
         tagged = with_fill_bucket(_tagged_parts(tables, period, on_zero, lo_raw, hi_raw), "ts", bucket_ms)
-        hours = _hour_rows(tagged)
+        hours = hour_rows(tagged)
         if funding == "fill":
             filled = forward_fill(hours.where("joined"), "raw_funding", "funding_rate", "ts", seed=seed,
                                   bucket_ms=bucket_ms)
@@ -243,9 +244,7 @@ def materialize(matrix: DataFrame, path: str) -> DataFrame:
         .partitionBy("symbol")
         .parquet(path)
     )
-    spark = matrix.sparkSession
-    schema = matrix.select(*MATRIX_COLUMNS).schema
-    return spark.read.schema(schema).parquet(path).select(*MATRIX_COLUMNS)
+    return matrix.sparkSession.read.schema(matrix_schema()).parquet(path).select(*MATRIX_COLUMNS)
 
 
 def join_loss(tables, period: str | None = "1h") -> DataFrame:
@@ -255,7 +254,7 @@ def join_loss(tables, period: str | None = "1h") -> DataFrame:
     from the joins themselves.
     """
     tagged = with_fill_bucket(_tagged_parts(tables, period, "null", None, None, values=False), "ts")
-    hours = _hour_rows(tagged, values=False)
+    hours = hour_rows(tagged, values=False)
     # Each step adds one feed to the inner joins: index, open interest, then the three ratios.
     steps = [
         ("index_price_klines", "after_index"),

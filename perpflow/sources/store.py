@@ -17,10 +17,10 @@ time-range reads.
 
 Writes replace only the partitions present in the written rows (dynamic
 partition overwrite). An upsert first writes the complete merged rows of
-every partition it touches to a staging folder, then moves those partition
-folders into the table one by one. A partition leaves staging only by being
-moved, so an interrupted publish is finished by running it again, and no
-stored row is ever lost between the old and the new version of a partition.
+every partition it touches to a staging folder, and only then writes them
+into the table. The staged copy is kept and marked once published, so an
+interrupted publish is finished by running it again from staging, and no
+stored row is lost between the old and the new version of a partition.
 """
 
 from __future__ import annotations
@@ -80,21 +80,6 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
-    def leaf_dirs(self, path: str, depth: int) -> list[str]:
-        """Directories exactly ``depth`` levels below ``path`` (partition folders)."""
-        p, fs = self._fs(path.rstrip("/") + "/*" * depth)
-        found = fs.globStatus(p)
-        return sorted(str(s.getPath().toString()) for s in (found or []) if s.isDirectory())
-
-    def replace_dir(self, source: str, target: str) -> None:
-        """Move ``source`` to ``target``, removing what ``target`` held first."""
-        src_p, fs = self._fs(source)
-        dst_p, _ = self._fs(target)
-        if fs.exists(dst_p):
-            fs.delete(dst_p, True)
-        fs.mkdirs(dst_p.getParent())
-        if not fs.rename(src_p, dst_p):
-            raise OSError(f"could not move {source} to {target}")
 
 
 class FeedStore:
@@ -200,19 +185,20 @@ class FeedStore:
         return stage
 
     def publish(self, spec: FeedSpec, stage: str) -> None:
-        """Move a staged load's partition folders into the feed table, replacing those partitions.
+        """Write a staged load into the feed table, replacing exactly the partitions it holds.
 
         Each staged partition holds the complete merged rows of that
-        partition, so it replaces the stored one whole. A partition leaves
-        staging only by its move, so an interrupted publish is finished by
-        running it again: moved partitions are gone from staging, the rest
-        are still there.
+        partition, so it replaces the stored one whole (dynamic partition
+        overwrite). The staged copy stays until the publish has finished and
+        is marked, so an interrupted publish is finished by running it again.
         """
-        depth = len(partition_cols(spec))
-        table = self.path(spec)
-        for leaf in self.fs.leaf_dirs(stage, depth):
-            rel = "/".join(leaf.rstrip("/").split("/")[-depth:])
-            self.fs.replace_dir(leaf, f"{table}/{rel}")
+        staged = self._read_raw(spec, stage)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols(spec))
+            .parquet(self.path(spec))
+        )
         self.fs.touch(f"{stage}/{PUBLISHED}")
 
     def pending_stages(self, spec: FeedSpec) -> list[str]:

@@ -4,30 +4,44 @@ Each feed is read as a file stream of appended rows. Every row is tagged as a
 matrix input (see :func:`perpflow.plans.matrix.tag_feed`) and the seven
 streams are unioned into one query. Each micro-batch:
 
-1. writes its tagged rows to an input table, in a partition named after the
+1. writes its tagged rows to an input table partitioned by symbol and
    micro-batch, so a re-run micro-batch replaces its own rows instead of
    adding copies;
-2. recomputes the matrix of the symbols it touched from all their inputs,
-   so late funding or a late feed row corrects earlier hours;
-3. replaces those symbols' partitions of the result table, leaving every
-   other symbol as it was.
+2. finds, per symbol it touched, the earliest hour it touched: no hour
+   before it can change, because joins are per hour and the fill only looks
+   back;
+3. recomputes the matrix of those symbols from that hour on, seeded with the
+   funding rate the result already shows just before it, so late funding or
+   a late feed row corrects every later hour;
+4. rewrites only the touched ``(symbol, year)`` partitions of the result,
+   staged first because they are computed from the result itself; a re-run
+   micro-batch computes and writes the same partitions again.
 
 The result table is updated in place, and after every feed has fully
 streamed it equals the batch matrix over the final tables, whatever the
 arrival order and micro-batch split. Restarting on the same checkpoint
-resumes without duplicates.
+resumes without duplicates. Work per micro-batch grows with the span it
+touches, not with the symbols' whole history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..feeds import FEEDS
+from ..functions.timecols import year_of
+from ..operators.fill import FILL_BUCKET_MS, forward_fill, with_fill_bucket
+from ..operators import features as fx
 from ..plans import matrix as mx
 
 EPOCH = "epoch"
+YEAR = "year"
 
 
 def _tagged_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
@@ -41,25 +55,65 @@ def _tagged_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return out
 
 
+def _result_schema(spark: SparkSession) -> T.StructType:
+    fields = [f for f in mx.matrix_schema().fields] + [T.StructField(YEAR, T.IntegerType())]
+    return T.StructType(fields)
+
+
+def _read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_result_schema(spark)).parquet(result_path)
+    except AnalysisException:
+        return None
+
+
 def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, batch: DataFrame, epoch_id: int) -> None:
-    """Store one micro-batch of tagged rows and rewrite the matrix of the symbols it touched."""
+    """Store one micro-batch of tagged rows and rewrite the matrix hours it can change."""
     (
         batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+        .repartition("symbol")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
+        .partitionBy("symbol", EPOCH)
         .parquet(inputs_path)
     )
-    inputs = spark.read.parquet(inputs_path).drop(EPOCH)
-    touched = spark.read.parquet(inputs_path).where(F.col(EPOCH) == epoch_id).select("symbol").distinct()
-    rows = inputs.join(touched, "symbol", "left_semi")
-    fresh = mx.matrix_from_tagged(rows)
+    schema = T.StructType(list(batch.schema.fields) + [T.StructField(EPOCH, T.LongType())])
+    inputs = spark.read.schema(schema).parquet(inputs_path)
+    mine = inputs.where(F.col(EPOCH) == epoch_id)
+    start = mine.groupBy("symbol").agg(F.min("ts").alias("from_ts"))
+    if start.isEmpty():
+        return
+    rows = inputs.drop(EPOCH).join(start, "symbol").where(F.col("ts") >= F.col("from_ts")).drop("from_ts")
+
+    old = _read_result(spark, result_path)
+    seed = None
+    keep = None
+    if old is not None:
+        before = old.join(start, "symbol").where(F.col("ts") < F.col("from_ts"))
+        seed = before.groupBy("symbol").agg(F.max_by("funding_rate", "ts").alias("seed"))
+        # Rows of rewritten years that come before the recomputed span stay as they are.
+        keep = before.where(F.col(YEAR) >= year_of("from_ts")).drop("from_ts").select(*mx.MATRIX_COLUMNS)
+
+    hours = mx.hour_rows(with_fill_bucket(rows, "ts", FILL_BUCKET_MS))
+    filled = forward_fill(hours.where("joined"), "raw_funding", "funding_rate", "ts", seed=seed)
+    fresh = filled.withColumn("basis_rate", fx.basis_rate()).select(*mx.MATRIX_COLUMNS)
+    merged = fresh if keep is None else fresh.unionByName(keep)
+
+    # Staged first: the new partitions are computed from the result table itself.
+    stage = f"{result_path}_staging/epoch-{epoch_id}-{uuid.uuid4().hex[:8]}"
+    (
+        merged.withColumn(YEAR, year_of("ts"))
+        .repartition("symbol", YEAR)
+        .sortWithinPartitions("symbol", YEAR, "ts")
+        .write.mode("overwrite")
+        .partitionBy("symbol", YEAR)
+        .parquet(stage)
+    )
     (
-        fresh.repartition("symbol")
-        .sortWithinPartitions("symbol", "ts")
+        spark.read.schema(_result_schema(spark)).parquet(stage)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
+        .partitionBy("symbol", YEAR)
         .parquet(result_path)
     )
 
@@ -85,4 +139,4 @@ def start_matrix_stream(
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The maintained matrix, in matrix column order."""
-    return spark.read.parquet(result_path).select(*mx.MATRIX_COLUMNS)
+    return spark.read.schema(_result_schema(spark)).parquet(result_path).select(*mx.MATRIX_COLUMNS)
