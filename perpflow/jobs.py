@@ -180,7 +180,7 @@ def screen_pages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page that must not be loaded, with the reason, written to its own table."""
     out = f"{run_dir(spark, 'quarantine')}/quarantined_pages"
-    pg.quarantine_pages(src.read_pages(spark, folder)).write.mode("overwrite").parquet(out)
+    pg.quarantine_pages(src.read_pages(spark, folder)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -68,8 +68,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def stage_parsed(parsed: DataFrame, path: str) -> DataFrame:
-    """Write parsed pages once, partitioned by endpoint, and read them back."""
-    parsed.write.mode("overwrite").partitionBy("endpoint").parquet(path)
+    """Write parsed pages once to a new folder, partitioned by endpoint, and read them back."""
+    parsed.write.mode("errorifexists").partitionBy("endpoint").parquet(path)
     return parsed.sparkSession.read.parquet(path).select(*PARSED_COLUMNS)
 
 
@@ -118,7 +118,8 @@ class FeedLoad:
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write to a new folder (never replacing one) and read back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

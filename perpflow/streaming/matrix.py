@@ -105,7 +105,7 @@ def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, bat
         merged.withColumn(YEAR, year_of("ts"))
         .repartition("symbol", YEAR)
         .sortWithinPartitions("symbol", YEAR, "ts")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("symbol", YEAR)
         .parquet(stage)
     )
