@@ -549,3 +549,13 @@ def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 def late_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that landed after a run that started later."""
     return audit.late_batches(src.read_runs(spark, folder))
+
+
+def funding_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, how late funding settlements land after the hour."""
+    return audit.funding_drift(src.read_feed_table(spark, folder, FUNDING_RATE))
+
+
+def matrix_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, matrix rows, span, missing hours and NULL features."""
+    return audit.matrix_quality(matrix.feature_matrix(_feeds(spark, folder)))

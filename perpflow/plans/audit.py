@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..feeds import DERIVATIVE_FEEDS, DERIVATIVES_RETENTION_MS, FEEDS, KLINES, PERIODIC_FEEDS
-from ..functions.timecols import elapsed_ms
+from ..feeds import HOUR_MS
+from ..functions.timecols import elapsed_ms, floor_time
 from ..operators import marks as mk
 from ..operators import series as sr
 from ..sources import pages as pg
@@ -90,8 +91,8 @@ def conflicting_redeliveries(pages: DataFrame) -> DataFrame:
     )
 
 
-# Hours of start times a run's delay may span when counting runs that overtook it.
-_BUCKET_US = 3600 * 1000000
+# Width of the start-time buckets of the band join: one minute, in microseconds.
+_BUCKET_US = 60 * 1000000
 
 
 def late_batches(runs: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def late_batches(runs: DataFrame) -> DataFrame:
     A run ``r'`` overtakes ``r`` when ``r'.batch_id < r.batch_id`` and
     ``r'.started_at > r.started_at``. Batch ids follow landing order, so an
     overtaking run started inside ``r``'s own start-to-landing window: the
-    count is a band join on start time, bucketed by hour, never a cross join.
+    count is a band join on start time in one-minute buckets, so the pairs
+    compared are about the runs in flight at the same time, never all pairs.
     """
     r = runs.select(
         "batch_id", "started_at", "landed_at",
@@ -120,3 +122,35 @@ def late_batches(runs: DataFrame) -> DataFrame:
     return runs.join(counts, "batch_id").select(
         "batch_id", "started_at", "overtaken_by", elapsed_ms("landed_at", "started_at").alias("delay_ms")
     )
+
+
+# Funding settles up to this many milliseconds after the hour; later is unusual.
+USUAL_DRIFT_MS = 5
+
+
+def funding_drift(funding: DataFrame) -> DataFrame:
+    """Per symbol: how late settlements land after their hour, and how many exceed the usual drift."""
+    drift = F.col("fundingtime") - floor_time("fundingtime", HOUR_MS)
+    return funding.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("settlements"),
+        F.min("fundingtime").alias("first_time"),
+        F.max("fundingtime").alias("last_time"),
+        F.min(drift).alias("min_drift_ms"),
+        F.max(drift).alias("max_drift_ms"),
+        F.avg(drift).alias("mean_drift_ms"),
+        F.count(F.when(drift > USUAL_DRIFT_MS, 1)).alias("late_settlements"),
+    )
+
+
+def matrix_quality(matrix: DataFrame) -> DataFrame:
+    """Per symbol: matrix rows and span, hours missing inside the span, and NULL features."""
+    span_hours = ((F.max("ts") - F.min("ts")) / HOUR_MS).cast("bigint") + 1
+    return matrix.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        (span_hours - F.count(F.lit(1))).alias("missing_hours"),
+        F.count(F.when(F.col("taker_ls_ratio").isNull(), 1)).alias("null_taker_ls_ratio"),
+        F.count(F.when(F.col("basis_rate").isNull(), 1)).alias("null_basis_rate"),
+        F.count(F.when(F.col("funding_rate").isNull(), 1)).alias("null_funding_rate"),
+    )

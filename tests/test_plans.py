@@ -20,7 +20,7 @@ READ_ONLY = [
     "dedup_keep_last", "closed_bars", "append_batches", "read_watermarks", "after_watermark",
     "backfill_window", "advance_watermarks", "plan_ingest", "run_summary", "series_freshness",
     "watermark_audit", "paginate", "cap_per_series", "resample_klines", "resample_derivatives",
-    "feed_coverage", "series_gaps", "conflicting_redeliveries", "late_batches",
+    "feed_coverage", "series_gaps", "conflicting_redeliveries", "late_batches", "funding_drift", "matrix_quality",
 ]
 
 
