@@ -53,6 +53,10 @@ def _close(a, b) -> bool:
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None) -> None:
     """Spark output equals the expected rows as a bag, doubles to 1e-9 relative."""
     got = spark_df.toPandas()
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    for c in got.columns:
+        if pd.api.types.is_datetime64_any_dtype(got[c]) and got[c].dt.tz is None:
+            got[c] = got[c].dt.tz_localize(zone)
     columns = columns or list(spark_df.columns)
     assert list(got.columns) == columns, f"columns {list(got.columns)} != {columns}"
     assert list(expected.columns) == columns, f"expected columns {list(expected.columns)} != {columns}"
