@@ -270,7 +270,7 @@ def backfill_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loadable_max(pages: DataFrame, marks: DataFrame) -> DataFrame:
-    parsed = ing.parse_pages(pages.dropDuplicates(["page_id"]))
+    parsed = ing.parse_pages(pages)
     frames = []
     for spec in FEEDS:
         rows = mk.after_mark(mk.mark_of(ing.candidates(parsed, spec), marks))
@@ -306,7 +306,7 @@ def plan_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, symbol and feed: what the run's own fetch delivered."""
-    return ing.fetch_report(src.read_runs(spark, folder), src.read_pages(spark, folder).dropDuplicates(["page_id"]))
+    return ing.fetch_report(src.read_runs(spark, folder), src.read_pages(spark, folder))
 
 
 def series_freshness(spark: SparkSession, folder: str) -> DataFrame:
