@@ -213,13 +213,15 @@ def infer_field_types(pages: DataFrame) -> DataFrame:
     counted. Empty strings and missing keys do not count. Fields are object
     keys, or array positions as text for candles.
     """
-    # Copies of a page are identical, so counting distinct (page_id, pos) counts
-    # each value once without shuffling page bodies to drop the copies first.
-    elems = page_elements(pages)
-    kv = elems.select(*SERIES_BATCH, "page_id", "pos", F.explode("fields").alias("field", "value"))
+    # Copies of a page are dropped once, on the projected pages: cheaper than a
+    # distinct count over every exploded field, and the aggregation below then
+    # combines map-side down to one row per series-batch and field.
+    keep = ["page_id", *SERIES_BATCH, "page_no", "status", "fetched_at", "body"]
+    elems = page_elements(pages.select(*keep).dropDuplicates(["page_id"]))
+    kv = elems.select(*SERIES_BATCH, F.explode("fields").alias("field", "value"))
     counted = F.col("value").isNotNull() & (F.col("value") != "")
     agg = kv.groupBy(*SERIES_BATCH, "field").agg(
-        F.count_distinct(F.when(counted, F.struct("page_id", "pos"))).alias("values"),
+        F.count(F.when(counted, 1)).alias("values"),
         F.bool_and(F.when(counted, is_integer_text("value"))).alias("all_int"),
         F.bool_and(F.when(counted, is_decimal_text("value"))).alias("all_num"),
     )
