@@ -37,7 +37,7 @@ from ..feeds import FEEDS, FeedSpec
 from ..functions.timecols import epoch_ms
 from ..operators import marks as mk
 from ..operators.series import ARRIVAL, keep_last
-from ..sources.pages import SERIES_BATCH, _elements, decode_elements, error_text, is_good_page
+from ..sources.pages import SERIES_BATCH, element_maps, decode_elements, error_text, is_good_page
 from ..sources.store import FeedStore
 
 SERIES = mk.SERIES
@@ -63,7 +63,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         epoch_ms("fetched_at").alias("fetched_ms"),
         good.alias("good"),
         F.when(~good, error_text()).alias("error"),
-        F.when(good, _elements(F.col("body"), F.col("endpoint"))).alias("elements"),
+        F.when(good, element_maps(F.col("body"), F.col("endpoint"))).alias("elements"),
     )
 
 

@@ -65,7 +65,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _elements(body: Column, endpoint: Column) -> Column:
+def element_maps(body: Column, endpoint: Column) -> Column:
     """Array of ``map<string,string>``, one per element, or NULL when the body is no array."""
     positional = F.transform(
         F.from_json(body, "array<array<string>>"),
@@ -91,7 +91,7 @@ def page_elements(pages: DataFrame, good_only: bool = True) -> DataFrame:
         "period",
         "page_no",
         epoch_ms("fetched_at").alias("fetched_ms"),
-        F.posexplode(_elements(F.col("body"), F.col("endpoint"))).alias("pos", "fields"),
+        F.posexplode(element_maps(F.col("body"), F.col("endpoint"))).alias("pos", "fields"),
     )
 
 

@@ -74,6 +74,12 @@ class FileSystem:
         p, fs = self._fs(path)
         fs.create(p, True).close()
 
+    def remove_own(self, path: str) -> None:
+        """Remove a folder this process created earlier in the same run (staging, work)."""
+        p, fs = self._fs(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def children(self, path: str) -> list[str]:
         p, fs = self._fs(path)
         if not fs.exists(p):
@@ -182,6 +188,9 @@ class FeedStore:
         stage = f"{self.staging_path(spec)}/{uuid.uuid4().hex}"
         self.write(merged.drop(TIME_PART), spec, stage)
         self.publish(spec, stage)
+        # This run made the stage and has published it; a stage left by an
+        # interrupted run stays until recover() publishes it.
+        self.fs.remove_own(stage)
         return stage
 
     def publish(self, spec: FeedSpec, stage: str) -> None:
