@@ -89,31 +89,37 @@ def basis_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_index_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles with the index close; hours present in both feeds only."""
     t = _feeds(spark, folder)
     return fx.join_index_price(t.klines, t.index_price_klines)
 
 
 def join_open_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles with open interest; history clips to hours that have it."""
     t = _feeds(spark, folder)
     return fx.join_open_interest(t.klines, t.open_interest)
 
 
 def join_global_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles with the all-accounts long/short ratio; hours in both only."""
     t = _feeds(spark, folder)
     return fx.join_global_ratio(t.klines, t.global_ls_account_ratio)
 
 
 def join_top_account_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles with the top-trader account long/short ratio; hours in both only."""
     t = _feeds(spark, folder)
     return fx.join_top_account_ratio(t.klines, t.top_ls_account_ratio)
 
 
 def join_top_position_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles with the top-trader position long/short ratio; hours in both only."""
     t = _feeds(spark, folder)
     return fx.join_top_position_ratio(t.klines, t.top_ls_position_ratio)
 
 
 def join_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly candle with the funding settled in its hour, NULL between settlements."""
     t = _feeds(spark, folder)
     return fx.join_funding(t.klines, t.funding_rate)
 
@@ -343,26 +349,32 @@ def ingest_klines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_index_price_klines(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of landed index candle pages; returns the whole table after the load."""
     return _ingest_one(spark, folder, INDEX_PRICE_KLINES)
 
 
 def ingest_funding_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of landed funding pages; returns the whole table after the load."""
     return _ingest_one(spark, folder, FUNDING_RATE)
 
 
 def ingest_open_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of landed open interest pages; returns the whole table after the load."""
     return _ingest_one(spark, folder, OPEN_INTEREST)
 
 
 def ingest_global_ls_account_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of landed all-account ratio pages; returns the table after the load."""
     return _ingest_one(spark, folder, GLOBAL_LS_ACCOUNT_RATIO)
 
 
 def ingest_top_ls_account_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of landed top-account ratio pages; returns the table after the load."""
     return _ingest_one(spark, folder, TOP_LS_ACCOUNT_RATIO)
 
 
 def ingest_top_ls_position_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of landed top-position ratio pages; returns the table after the load."""
     return _ingest_one(spark, folder, TOP_LS_POSITION_RATIO)
 
 

@@ -323,3 +323,34 @@ def test_load_twice_changes_nothing_and_marks_follow_data(spark, scratch):
     marks = {r.endpoint: r.last_start_time for r in mk.current_marks(store.state()).collect()}
     assert marks == {"klines": T + H, "fundingRate": 1704067200003}
     assert store.state().count() == 2
+
+
+def test_text_columns_coerce_all_or_nothing(spark):
+    from perpflow.operators.coerce import coerce_columns
+
+    df = spark.createDataFrame([("1", "1.5", "1"), ("2", "", "x")], "a string, b string, c string")
+    out = coerce_columns(df, ["a", "b", "c"])
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "string"]
+    assert [tuple(r) for r in out.collect()] == [(1, 1.5, "1"), (2, None, "x")]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5), st.integers(0, 2), st.integers(0, 9)),
+                     min_size=1, max_size=30))
+def test_keep_last_takes_the_latest_arrival_whole(spark, rows):
+    data = [("S", "1h", t, b, p, i, float(v), i) for i, (t, b, p, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "symbol string, period string, open_time bigint, batch_id bigint, "
+                                     "page_no bigint, pos bigint, close double, page_id bigint")
+    got = {r.open_time: (r.close, r.page_id) for r in sr.keep_last(df, ["symbol", "period", "open_time"]).collect()}
+    want = {}
+    for row in sorted(data, key=lambda r: (r[3], r[4], r[5], r[7])):
+        want[row[2]] = (row[6], row[7])
+    assert got == want
+
+
+def test_gaps_span_bucket_edges(spark):
+    df = spark.createDataFrame([("AAA", "1h", T + h * H) for h in (0, 1, 5, 6, 30)],
+                               "symbol string, period string, open_time bigint")
+    prev = sr.with_previous(df, "open_time", ["symbol", "period"], bucket_ms=2 * H).collect()
+    got = sorted((r.open_time, r.prev_time) for r in prev)
+    assert got == [(T, None), (T + H, T), (T + 5 * H, T + H), (T + 6 * H, T + 5 * H), (T + 30 * H, T + 6 * H)]
