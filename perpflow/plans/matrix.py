@@ -35,7 +35,7 @@ from ..feeds import (
     TOP_LS_ACCOUNT_RATIO,
     TOP_LS_POSITION_RATIO,
 )
-from ..functions.timecols import ceil_time, floor_time
+from ..functions.timecols import ceil_time, floor_time, year_of
 from ..operators import features as fx
 from ..operators.fill import BUCKET, FILL_BUCKET_MS, forward_fill, with_fill_bucket
 
@@ -236,8 +236,10 @@ def materialize(matrix: DataFrame, path: str) -> DataFrame:
 
     Returns the rows read back from ``path``, in matrix column order.
     """
+    # Tasks split by symbol and year, so a symbol with most of the rows is
+    # written by several tasks (several files in its folder), not one.
     (
-        matrix.repartition("symbol")
+        matrix.repartition("symbol", year_of("ts"))
         .sortWithinPartitions("symbol", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
