@@ -71,7 +71,7 @@ def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, bat
     """Store one micro-batch of tagged rows and rewrite the matrix hours it can change."""
     (
         batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
-        .repartition("symbol")
+        .repartition("symbol", year_of("ts"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol", EPOCH)

@@ -354,3 +354,39 @@ def test_gaps_span_bucket_edges(spark):
     prev = sr.with_previous(df, "open_time", ["symbol", "period"], bucket_ms=2 * H).collect()
     got = sorted((r.open_time, r.prev_time) for r in prev)
     assert got == [(T, None), (T + H, T), (T + 5 * H, T + H), (T + 6 * H, T + 5 * H), (T + 30 * H, T + 6 * H)]
+
+
+@pytest.mark.parametrize("cut_hours_before_end", [1, 100, 400])
+def test_later_rows_never_change_earlier_matrix_rows(spark, cut_hours_before_end):
+    from perpflow.sources.tables import read_feed_tables
+
+    from .conftest import data_folder
+
+    full_tables = read_feed_tables(spark, data_folder("sf0.001"))
+    end = full_tables.klines.agg(F.max("open_time")).first()[0]
+    cut = end - cut_hours_before_end * H
+    early = full_tables.map(lambda spec, df: df.where(F.col(spec.time_col) < cut))
+    full = {(r.symbol, r.ts): tuple(r) for r in matrix.feature_matrix(full_tables).where(F.col("ts") < cut).collect()}
+    part = {(r.symbol, r.ts): tuple(r) for r in matrix.feature_matrix(early).where(F.col("ts") < cut).collect()}
+    assert part == full
+
+
+def test_daily_refresh_rerun_writes_nothing_and_keeps_the_matrix(spark, scratch):
+    from perpflow.sources.tables import read_feed_tables, read_pages, read_watermark_rows
+
+    from .conftest import data_folder
+
+    folder = data_folder("sf0.001")
+    store = FeedStore(spark, f"{scratch}/store")
+    store.bootstrap(read_feed_tables(spark, folder))
+    store.append_state(read_watermark_rows(spark, folder))
+    pages = read_pages(spark, folder)
+
+    def refreshed(run):
+        ing.ingest(spark, store, pages, f"{scratch}/work{run}")
+        stored = FeedTables({s.table: store.scan(s) for s in FEEDS})
+        return sorted(tuple(r) for r in matrix.feature_matrix(stored).collect()), store.state().count()
+
+    first, state_rows = refreshed(0)
+    again, state_rows_again = refreshed(1)
+    assert again == first and state_rows_again == state_rows
