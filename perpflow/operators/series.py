@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..feeds import HOUR_MS, PERIOD_MS, FeedSpec
 from ..functions.timecols import floor_time, period_ms
 from .fill import FILL_BUCKET_MS
+from .joins import join_on
 
 ARRIVAL = ["batch_id", "page_no", "pos", "page_id"]
 _B = "_series_bucket"
@@ -49,7 +50,7 @@ def positions(df: DataFrame, time_col: str, series: list[str], out: str = "seq",
     offsets = counts.select(*series, _B, F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_off"))
     iw = Window.partitionBy(*series, _B).orderBy(time_col)
     numbered = b.withColumn("_rn", F.row_number().over(iw))
-    out_df = numbered.join(offsets, [*series, _B], "inner").withColumn(out, (F.col("_rn") + F.col("_off")).cast("bigint"))
+    out_df = join_on(numbered, offsets, [*series, _B]).withColumn(out, (F.col("_rn") + F.col("_off")).cast("bigint"))
     return out_df.drop(_B, "_rn", "_off")
 
 
@@ -62,7 +63,7 @@ def with_previous(df: DataFrame, time_col: str, series: list[str], out: str = "p
     last = b.groupBy(*series, _B).agg(F.max(time_col).alias("_last"))
     cw = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = last.select(*series, _B, F.max("_last").over(cw).alias("_carry"))
-    joined = inner.join(carry, [*series, _B], "inner")
+    joined = join_on(inner, carry, [*series, _B])
     return joined.withColumn(out, F.coalesce("_prev_in", "_carry")).drop(_B, "_prev_in", "_carry")
 
 

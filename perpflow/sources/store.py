@@ -34,6 +34,7 @@ from pyspark.errors import AnalysisException
 
 from ..feeds import FEEDS, FeedSpec
 from ..functions.timecols import year_of
+from ..operators.joins import join_on
 from .tables import WATERMARKS_SCHEMA
 
 TIME_PART = "year"
@@ -182,8 +183,9 @@ class FeedStore:
         if first_year is None:
             return None
         touched = new.select(*parts).distinct()
-        stored = self._read_raw(spec).where(F.col(TIME_PART) >= F.lit(first_year)).join(touched, parts, "left_semi")
-        kept = stored.join(new.select(*spec.key_cols), spec.key_cols, "left_anti")
+        recent = self._read_raw(spec).where(F.col(TIME_PART) >= F.lit(first_year))
+        stored = join_on(recent, touched, parts, "left_semi")
+        kept = join_on(stored, new.select(*spec.key_cols), spec.key_cols, "left_anti")
         merged = kept.unionByName(new)
         stage = f"{self.staging_path(spec)}/{uuid.uuid4().hex}"
         self.write(merged.drop(TIME_PART), spec, stage)

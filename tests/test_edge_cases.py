@@ -390,3 +390,16 @@ def test_daily_refresh_rerun_writes_nothing_and_keeps_the_matrix(spark, scratch)
     first, state_rows = refreshed(0)
     again, state_rows_again = refreshed(1)
     assert again == first and state_rows_again == state_rows
+
+
+def test_repeated_upserts_into_a_null_period_series_keep_every_row(spark, scratch):
+    store = FeedStore(spark, scratch)
+
+    def candles(hours, close):
+        rows = [(T + h * H, 1.0, 2.0, 0.5, close, 1.0, T + h * H + H - 1, 1.0, 1, 0.5, 0.5, None, "AAA") for h in hours]
+        return spark.createDataFrame(rows, KLINES.schema)
+
+    store.upsert(KLINES, candles([0, 1], 1.0))
+    store.upsert(KLINES, candles([1, 2], 2.0))
+    got = sorted((r.open_time, r.close, r.period) for r in store.scan(KLINES).collect())
+    assert got == [(T, 1.0, None), (T + H, 2.0, None), (T + 2 * H, 2.0, None)]
