@@ -38,7 +38,10 @@ def forward_fill(
 ) -> DataFrame:
     """Carry the last non-NULL ``value`` forward per ``partition`` in ``order``.
 
-    ``tiebreak`` columns order rows that share an ``order`` value. ``seed``
+    Partition keys must not be NULL (feed symbols never are): the carry joins
+    are plain equi-joins on the window's own partitioning, so the filled rows
+    are never shuffled again. ``tiebreak`` columns order rows that share an
+    ``order`` value. ``seed``
     optionally gives ``(*partition, seed)``: a value carried in from before the
     first row, used when no earlier row in ``df`` has one. The output has the
     input columns plus ``out`` (and keeps ``fill_bucket`` if the input had it).
@@ -59,9 +62,8 @@ def forward_fill(
     carry_w = Window.partitionBy(*partition).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, F.last("_bucket_last", ignorenulls=True).over(carry_w).alias("_carry"))
     if seed is not None:
-        carry = carry.join(seed.select(*partition, F.col("seed").alias("_seed")), partition, "left").select(
-            *keys, F.coalesce("_carry", "_seed").alias("_carry")
-        )
+        seeds = seed.select(*partition, F.col("seed").alias("_seed"))
+        carry = carry.join(seeds, partition, "left").select(*keys, F.coalesce("_carry", "_seed").alias("_carry"))
 
     filled = inner.join(carry, keys, "left").withColumn(out, F.coalesce("_fill_in", "_carry"))
     drop = ["_fill_in", "_carry"] + ([] if had_bucket else [BUCKET])

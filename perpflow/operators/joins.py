@@ -19,3 +19,24 @@ def join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inne
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         return out
     return out.select("_l.*", *[F.col(f"_r.{c}") for c in right.columns if c not in cols])
+
+
+# Stands in for NULL in string key columns while a series is windowed and
+# joined, so partitioning and joins use plain equality on the same columns.
+NULL_KEY = "\u0000"
+
+
+def mask_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace NULL in the listed string key columns with :data:`NULL_KEY`."""
+    for c in cols:
+        if dict(df.dtypes).get(c) == "string":
+            df = df.withColumn(c, F.coalesce(F.col(c), F.lit(NULL_KEY)))
+    return df
+
+
+def unmask_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Turn :data:`NULL_KEY` back into NULL."""
+    for c in cols:
+        if dict(df.dtypes).get(c) == "string":
+            df = df.withColumn(c, F.when(F.col(c) != F.lit(NULL_KEY), F.col(c)))
+    return df

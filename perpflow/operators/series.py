@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..feeds import HOUR_MS, PERIOD_MS, FeedSpec
 from ..functions.timecols import floor_time, period_ms
 from .fill import FILL_BUCKET_MS
-from .joins import join_on
+from .joins import mask_null_keys, unmask_null_keys
 
 ARRIVAL = ["batch_id", "page_no", "pos", "page_id"]
 _B = "_series_bucket"
@@ -44,27 +44,28 @@ def positions(df: DataFrame, time_col: str, series: list[str], out: str = "seq",
     Rows are numbered within time buckets and offset by the row counts of the
     earlier buckets of the series.
     """
-    b = df.withColumn(_B, floor_time(time_col, bucket_ms))
+    b = mask_null_keys(df, series).withColumn(_B, floor_time(time_col, bucket_ms))
     counts = b.groupBy(*series, _B).agg(F.count(F.lit(1)).alias("_n"))
     ow = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*series, _B, F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_off"))
     iw = Window.partitionBy(*series, _B).orderBy(time_col)
     numbered = b.withColumn("_rn", F.row_number().over(iw))
-    out_df = join_on(numbered, offsets, [*series, _B]).withColumn(out, (F.col("_rn") + F.col("_off")).cast("bigint"))
-    return out_df.drop(_B, "_rn", "_off")
+    out_df = numbered.join(offsets, [*series, _B], "inner").withColumn(out, (F.col("_rn") + F.col("_off")).cast("bigint"))
+    return unmask_null_keys(out_df.drop(_B, "_rn", "_off"), series)
 
 
 def with_previous(df: DataFrame, time_col: str, series: list[str], out: str = "prev_time",
                   bucket_ms: int = FILL_BUCKET_MS) -> DataFrame:
     """Add the time of the previous row of the series (NULL for its first row)."""
-    b = df.withColumn(_B, floor_time(time_col, bucket_ms))
+    b = mask_null_keys(df, series).withColumn(_B, floor_time(time_col, bucket_ms))
     iw = Window.partitionBy(*series, _B).orderBy(time_col)
     inner = b.withColumn("_prev_in", F.lag(time_col).over(iw))
     last = b.groupBy(*series, _B).agg(F.max(time_col).alias("_last"))
     cw = Window.partitionBy(*series).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = last.select(*series, _B, F.max("_last").over(cw).alias("_carry"))
-    joined = join_on(inner, carry, [*series, _B])
-    return joined.withColumn(out, F.coalesce("_prev_in", "_carry")).drop(_B, "_prev_in", "_carry")
+    joined = inner.join(carry, [*series, _B], "inner")
+    out_df = joined.withColumn(out, F.coalesce("_prev_in", "_carry")).drop(_B, "_prev_in", "_carry")
+    return unmask_null_keys(out_df, series)
 
 
 def paginate(df: DataFrame, time_col: str, series: list[str], limit: int) -> DataFrame:
