@@ -63,3 +63,27 @@ def test_marks_are_read_with_null_funding_period(spark, scratch):
             json.dump(doc, fh)
     got = {r.endpoint: (r.period, r.last_startTime) for r in read_collector_marks(spark, scratch).collect()}
     assert got == {"klines": ("1h", T), "fundingRate": (None, T + 3)}
+
+
+def test_migration_into_the_store_keeps_every_row(spark, scratch):
+    from perpflow.feeds import KLINES
+    from perpflow.operators import marks as mk
+    from perpflow.sources.collector_layout import collector_tables
+    from perpflow.sources.store import FeedStore
+
+    src = os.path.join(scratch, "old")
+    _write(src, "klines", "AAA", "1h", _candles([T, T + H, T + 2 * H], 10.0))
+    _write(src, "klines", "BBB", "1h", _candles([T], 20.0))
+    d = os.path.join(src, "_watermark")
+    os.makedirs(d)
+    with open(os.path.join(d, "AAA-klines-period=1h.json"), "w") as fh:
+        json.dump({"symbol": "AAA", "period": "1h", "endpoint": "klines", "last_startTime": T + 2 * H,
+                   "update_time": 1, "update_time_UTC": "2024-01-01T00:00:00+00:00"}, fh)
+    store = FeedStore(spark, os.path.join(scratch, "store"))
+    tables = collector_tables(spark, src, "1h")
+    store.bootstrap(tables, (KLINES,))
+    store.append_state(read_collector_marks(spark, src))
+    got = sorted((r.symbol, r.open_time) for r in store.scan(KLINES).collect())
+    assert got == [("AAA", T), ("AAA", T + H), ("AAA", T + 2 * H), ("BBB", T)]
+    marks = {(r.symbol, r.endpoint): r.last_start_time for r in mk.current_marks(store.state()).collect()}
+    assert marks == {("AAA", "klines"): T + 2 * H}
