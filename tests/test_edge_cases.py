@@ -403,3 +403,11 @@ def test_repeated_upserts_into_a_null_period_series_keep_every_row(spark, scratc
     store.upsert(KLINES, candles([1, 2], 2.0))
     got = sorted((r.open_time, r.close, r.period) for r in store.scan(KLINES).collect())
     assert got == [(T, 1.0, None), (T + H, 2.0, None), (T + 2 * H, 2.0, None)]
+
+
+def test_number_text_edge_cases_in_type_inference(spark):
+    body = ('[{"a":"+3","b":"1e-5","c":"9223372036854775808","d":"-0.5","e":".5","f":"1.2.3"},'
+            '{"a":"-4","b":"2","c":"1","d":"7","e":"5.","f":"1"}]')
+    pages = _pages(spark, [_page(1, "AAA", "openInterestHist", "1h", body)])
+    got = {r.field: r.inferred for r in pg.infer_field_types(pages).collect()}
+    assert got == {"a": "bigint", "b": "double", "c": "double", "d": "double", "e": "double", "f": "string"}
