@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm.texts import SPACE, packed, read_documents, unpacked, words_of
+from perpflow.llm.texts import SPACE, packed, read_documents, saved, unpacked, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
@@ -142,8 +142,12 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that every rule lets through."""
-    return unpacked(judged(packed(docs), F.col("row.text")).where("kept"))
+    """The rows, with all their columns, that every rule lets through.
+
+    The verdicts are written first: Spark would otherwise move the filter
+    below the projections and compute every measure again inside it.
+    """
+    return unpacked(saved(judged(packed(docs), F.col("row.text")).select("row", "kept"), "quality").where("kept"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
