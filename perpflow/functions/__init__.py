@@ -1,6 +1,6 @@
 """Scalar column helpers shared by the operators."""
 
-from .numbers import ratio, round_half_away, to_bigint, to_double
+from .numbers import ratio, round_half_away
 from .text import split_symbols
 from .timecols import ceil_time, elapsed_ms, epoch_ms, floor_time, period_ms, year_of
 
@@ -13,7 +13,5 @@ __all__ = [
     "ratio",
     "round_half_away",
     "split_symbols",
-    "to_bigint",
-    "to_double",
     "year_of",
 ]

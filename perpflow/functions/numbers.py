@@ -42,16 +42,6 @@ def ratio(num: Column | str, den: Column | str, on_zero: str = "null") -> Column
     raise ValueError(f"on_zero must be 'null' or 'ieee', not {on_zero!r}")
 
 
-def to_bigint(text: Column | str) -> Column:
-    """Parse text to BIGINT; malformed, empty or out-of-range text gives NULL."""
-    return _c(text).try_cast("bigint")
-
-
-def to_double(text: Column | str) -> Column:
-    """Parse text to DOUBLE; malformed or empty text gives NULL."""
-    return _c(text).try_cast("double")
-
-
 def is_integer_text(text: Column | str) -> Column:
     """True when text is an optionally signed integer that fits in 64 bits."""
     t = _c(text)

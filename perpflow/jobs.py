@@ -382,7 +382,8 @@ def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
     """One collector run over all landed pages: all seven feeds, one summary row per series."""
     store, work = _store(spark, folder, "ingest-run")
     loads = ing.ingest(spark, store, src.read_pages(spark, folder), work)
-    parsed = spark.read.parquet(f"{work}/parsed")
+    pages = src.read_pages(spark, folder)
+    parsed = ing.read_parsed(spark, f"{work}/parsed", ing.parse_pages(pages).schema)
     return ing.summarize(store, src.read_runs(spark, folder), parsed, loads)
 
 

@@ -135,8 +135,15 @@ def join_top_position_ratio(klines: DataFrame, ratio_df: DataFrame) -> DataFrame
 
 
 def join_funding(klines: DataFrame, funding: DataFrame) -> DataFrame:
-    """Every hourly candle with the funding rate settled in its hour, NULL between settlements."""
-    return _attach(klines, funding, FUNDING_RATE, "left")
+    """Every hourly candle with the funding rate settled in its hour, NULL between settlements.
+
+    Of several settlements in one hour, the latest with a rate counts.
+    """
+    rated = F.when(F.col("fundingrate").isNotNull(), F.col("fundingtime"))
+    latest = funding.groupBy("symbol", floor_time("fundingtime", HOUR_MS).alias("fundingtime")).agg(
+        F.max_by("fundingrate", rated).alias("fundingrate")
+    )
+    return _attach(klines, latest, FUNDING_RATE, "left")
 
 
 def candle_taker_ratio(klines: DataFrame, on_zero: str = "null") -> DataFrame:

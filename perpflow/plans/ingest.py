@@ -32,6 +32,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..feeds import FEEDS, FeedSpec
 from ..functions.timecols import epoch_ms
@@ -70,7 +71,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def stage_parsed(parsed: DataFrame, path: str) -> DataFrame:
     """Write parsed pages once to a new folder, partitioned by endpoint, and read them back."""
     parsed.write.mode("errorifexists").partitionBy("endpoint").parquet(path)
-    return parsed.sparkSession.read.parquet(path).select(*PARSED_COLUMNS)
+    return read_parsed(parsed.sparkSession, path, parsed.schema)
+
+
+def read_parsed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Staged parsed pages; the schema is given, since a load without pages leaves no files to take it from."""
+    return spark.read.schema(schema).parquet(path).select(*PARSED_COLUMNS)
 
 
 def failed_batches(parsed: DataFrame) -> DataFrame:

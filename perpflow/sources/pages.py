@@ -32,9 +32,14 @@ NO_MESSAGE = "no message"
 
 
 def is_json_array(body: Column | str = "body") -> Column:
-    """True when the body parses as a JSON array (cut-off, empty and HTML bodies do not)."""
+    """True when the whole body is one JSON array (cut-off, empty and HTML bodies are not).
+
+    Set in brackets, the body must be a single element, which text after the
+    array prevents.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_array_length(b).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    return F.coalesce(F.json_array_length(b).isNotNull() & alone, F.lit(False))
 
 
 def is_good_page() -> Column:
@@ -66,12 +71,19 @@ def page_facts(pages: DataFrame) -> DataFrame:
 
 
 def element_maps(body: Column, endpoint: Column) -> Column:
-    """Array of ``map<string,string>``, one per element, or NULL when the body is no array."""
-    positional = F.transform(
-        F.from_json(body, "array<array<string>>"),
-        lambda a: F.map_from_arrays(F.transform(a, lambda _, i: i.cast("string")), a),
+    """Array of ``map<string,string>``, one per element, or NULL when the body is no array.
+
+    An element of another kind than the feed's gives a NULL map; the others on
+    its page are kept.
+    """
+    elements = F.from_json(body, "array<string>")
+    arrays = F.coalesce(
+        F.from_json(body, "array<array<string>>"), F.transform(elements, lambda e: F.from_json(e, "array<string>"))
+    )
+    positional = F.transform(arrays, lambda a: F.map_from_arrays(F.transform(a, lambda _, i: i.cast("string")), a))
+    keyed = F.coalesce(
+        F.from_json(body, "array<map<string,string>>"), F.transform(elements, lambda e: F.from_json(e, "map<string,string>"))
     )
-    keyed = F.from_json(body, "array<map<string,string>>")
     return F.when(endpoint.isin(*CANDLE_ENDPOINTS), positional).otherwise(keyed)
 
 
@@ -100,7 +112,8 @@ def typed_fields(spec: FeedSpec) -> list[Column]:
     cols = []
     for name, key, typ in spec.fields:
         text = F.col("fields").getItem(key)
-        value = F.when(text != "", text.try_cast(typ)).cast(typ)
+        number = is_decimal_text(text) if typ == "double" else text != ""
+        value = F.when(number, text.try_cast(typ)).cast(typ)
         cols.append(value.alias(name))
     return cols
 
@@ -137,19 +150,6 @@ def decoded_columns(spec: FeedSpec) -> list[str]:
     return ["page_id", "batch_id", "page_no", "pos", "symbol", "period", *spec.data_cols]
 
 
-def failed_series_batches(pages: DataFrame) -> DataFrame:
-    """Series-batches with at least one bad page, with their error of the latest bad page.
-
-    One bad page voids its whole series-batch, earlier good pages included.
-    Columns: the series-batch key, ``error``, and ``err_page_no``.
-    """
-    facts = page_facts(pages).where(~F.col("good"))
-    return facts.groupBy(*SERIES_BATCH).agg(
-        F.max_by("error", F.struct("page_no", "page_id")).alias("error"),
-        F.max("page_no").alias("err_page_no"),
-    )
-
-
 def screen_pages(pages: DataFrame) -> DataFrame:
     """One row per series-batch: its distinct pages, whether it failed, and the first bad page.
 

@@ -175,8 +175,10 @@ class FeedStore:
 
         ``new_rows`` must hold at most one row per key. Only the years the new
         rows touch are read, merged and rewritten. Returns the staging folder
-        of this load, or None when there was nothing to write.
+        of this load, or None when there was nothing to write. Loads that
+        were interrupted are published first, so they never undo this one.
         """
+        self.recover(spec)
         parts = partition_cols(spec)
         new = new_rows.select(*spec.columns).withColumn(TIME_PART, year_of(spec.time_col))
         first_year = new.agg(F.min(TIME_PART)).first()[0]
@@ -203,18 +205,24 @@ class FeedStore:
         overwrite). The staged copy stays until the publish has finished and
         is marked, so an interrupted publish is finished by running it again.
         """
+        parts = partition_cols(spec)
         staged = self._read_raw(spec, stage)
         (
-            staged.write.mode("overwrite")
+            staged.repartition(*parts)
+            .sortWithinPartitions(*parts, spec.time_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols(spec))
+            .partitionBy(*parts)
             .parquet(self.path(spec))
         )
         self.fs.touch(f"{stage}/{PUBLISHED}")
 
     def pending_stages(self, spec: FeedSpec) -> list[str]:
-        """Staged loads whose publish did not finish."""
-        return [s for s in self.fs.children(self.staging_path(spec)) if not self.fs.exists(f"{s}/{PUBLISHED}")]
+        """Staged loads that were written completely, but whose publish did not finish."""
+        return [
+            s for s in self.fs.children(self.staging_path(spec))
+            if self.fs.exists(f"{s}/_SUCCESS") and not self.fs.exists(f"{s}/{PUBLISHED}")
+        ]
 
     def recover(self, spec: FeedSpec) -> int:
         """Finish interrupted publishes of a feed; returns how many were replayed."""

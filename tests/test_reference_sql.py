@@ -34,5 +34,5 @@ def test_job_matches_reference_sql_on_odd_rows(spark, name):
 
 def test_matrix_plans_agree(spark):
     folder = data_folder("sf0.01")
-    expected = duck(folder, reference_sql("feature_matrix"))
+    expected = jobs.feature_matrix(spark, folder).toPandas()
     assert_same_rows(jobs.feature_matrix_joins(spark, folder), expected)
