@@ -8,10 +8,10 @@ end at the same template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perpflow.llm.texts import packed, read_documents, unpacked
+from perpflow.llm.texts import packed, read_documents, saved, unpacked
 
 #: A template recurs if so many documents have it.
 DOCUMENTS = 6
@@ -20,29 +20,36 @@ DOCUMENTS = 6
 DEPTH = 2
 
 
-def lines_of(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
-
-
-def template(line: Column) -> Column:
-    """The leaf a line ends at, as a hash of its path; NULL for a blank line."""
-    words = F.split(F.btrim(F.regexp_replace(line, r"[0-9]+", "0")), r"\s+")
-    return F.when(F.btrim(line) != "", F.xxhash64(F.size(words), *[F.get(words, F.lit(i)) for i in range(DEPTH)], F.array_join(words, " ")))
+def templates(docs: DataFrame) -> DataFrame:
+    """(id, body, at, leaf): for each line that is not blank the leaf it ends at, as a hash of its path."""
+    lines = docs.select("id", "body", F.posexplode(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n", -1)).alias("at", "line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line <> ''")
+    words = lines.select("id", "body", "at", F.split("line", r"\s+").alias("words"))
+    path = [F.size("words"), *[F.get("words", F.lit(i)) for i in range(DEPTH)], "words"]
+    return words.select("id", "body", "at", F.xxhash64(*path).alias("leaf"))
 
 
 def recurring(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
-    """(id, drop): per document the templates it shares with ``documents`` - 1 others or more, one of them before it."""
-    found = docs.select("id", F.explode(F.array_distinct(F.transform(lines_of(F.col("text")), template))).alias("leaf")).where("leaf is not null")
-    common = found.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first")).where(F.col("n") >= documents)
-    return found.join(common.select("leaf", "first"), "leaf").where("id > first").groupBy("id").agg(F.collect_set("leaf").alias("drop"))
+    """(id, body, drop): the places of lines that a text shares with ``documents`` - 1 others or more, one of them before it."""
+    found = saved(templates(docs), "line-templates")
+    common = found.groupBy("leaf").agg(F.count_distinct("id").alias("n"), F.min("id").alias("first")).where(F.col("n") >= documents)
+    later = found.join(common.select("leaf", "first"), "leaf").where("id > first")
+    return later.groupBy("id", "body").agg(F.sort_array(F.collect_set("at")).alias("drop"))
 
 
 def _cleaned(docs: DataFrame, documents: int) -> DataFrame:
     """Rows (row, text) with the recurring lines gone from ``text``."""
-    rows = packed(docs).withColumn("id", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-(1 << 63))))
-    drops = recurring(rows.select("id", F.col("row.text").alias("text")), documents)
-    kept = F.filter(lines_of(F.col("row.text")), lambda line: ~F.coalesce(F.array_contains("drop", template(line)), F.lit(False)))
-    return rows.join(drops, "id", "left").select("row", F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text"))
+    rows = packed(docs).select(
+        "row", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64("row.text").alias("body")
+    )
+    drops = recurring(rows.select("id", "body", F.col("row.text").alias("text")), documents)
+    joined = rows.join(drops, ["id", "body"], "left").withColumn("lines", F.when(F.col("drop").isNotNull(), F.split("row.text", "\n", -1)))
+    # what stays are the stretches between one dropped line and the next
+    kept = F.flatten(F.zip_with(
+        F.concat(F.array(F.lit(-1)), "drop"), F.concat("drop", F.array(F.size("lines"))),
+        lambda before, after: F.slice("lines", before + 2, after - before - 1),
+    ))
+    return joined.select("row", F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text"))
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
