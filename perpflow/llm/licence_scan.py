@@ -9,6 +9,7 @@ inverted index of the templates' pairs yields the shared ones.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,31 @@ TEMPLATES = (
 )
 
 
+#: Words that tell little about a text.
+COMMON = frozenset("a an and any are as at be by for in is it may not of on or that the this to under with work you".split())
+
+
 def pairs(text: Column) -> Column:
     """The distinct pairs of successive words of a text, in lower case and without punctuation."""
     words = F.split(F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit("")))))
 
 
+def telling_words(templates: list[list[str]], least: float) -> list[str]:
+    """Words of which every passage like one of the templates, given by their pairs, has at least one.
+
+    Such a passage has ``size * least / (2 - least)`` of a template's pairs or
+    more. Words are added until fewer pairs than that are left without one.
+    """
+    told: set[str] = set()
+    for found in templates:
+        words = sorted({w for pair in found for w in pair.split()}, key=lambda w: (w in COMMON, -len(w), w))
+        needed = ceil(len(found) * least / (2 - least) - 1e-9)
+        while sum(told.isdisjoint(pair.split()) for pair in found) >= needed:
+            told.add(next(w for w in words if w not in told))
+    return sorted(told)
+
+
 def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = LEAST) -> DataFrame:
     """(doc_id, licence, dice, passage) for every passage like a template, by its best coefficient per licence.
 
@@ -48,9 +68,11 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, le
     """
     known = docs.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, words string")
     known = known.select("template", "licence", pairs(F.col("words")).alias("pairs")).withColumn("size", F.size("pairs"))
-    sizes = [r["size"] for r in known.select("size").distinct().collect()]
+    bigrams = [r["pairs"] for r in known.select("pairs").collect()]
+    sizes = sorted(set(map(len, bigrams)))
+    telling = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(telling_words(bigrams, least))})(?![\p{{L}}\p{{N}}])"
     text = F.regexp_replace("text", r"\r\n?", "\n")
-    passages = docs.where("text is not null").select("doc_id", F.explode(F.array_distinct(F.concat(
+    passages = docs.where(F.lower("text").rlike(telling)).select("doc_id", F.explode(F.array_distinct(F.concat(
         F.split(text, "\n"), F.split(text, r"\n[ \t]*\n"), F.array(text)
     ))).alias("passage")).where(r"passage rlike '[^\\s]'")
     # a passage of a size that no template allows is left out before its pairs are formed: words are one more than
