@@ -50,7 +50,8 @@ def _stored_schema(spec: FeedSpec) -> T.StructType:
     return T.StructType(list(spec.schema.fields) + [T.StructField(TIME_PART, T.IntegerType())])
 
 
-def _missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written to its path yet."""
     text = str(err)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
@@ -117,7 +118,7 @@ class FeedStore:
         try:
             df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         except AnalysisException as err:
-            if not _missing(err):
+            if not is_missing(err):
                 raise
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
@@ -143,7 +144,7 @@ class FeedStore:
             try:
                 df = self.spark.read.schema(schema).option("basePath", base).parquet(pattern)
             except AnalysisException as err:
-                if not _missing(err):
+                if not is_missing(err):
                     raise
                 continue
             frames.append(df.where(F.col("symbol") == sym))
@@ -246,7 +247,7 @@ class FeedStore:
         try:
             return self.spark.read.schema(WATERMARKS_SCHEMA).parquet(self.state_path)
         except AnalysisException as err:
-            if not _missing(err):
+            if not is_missing(err):
                 raise
             return self.spark.createDataFrame([], WATERMARKS_SCHEMA)
 

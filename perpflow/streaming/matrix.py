@@ -14,8 +14,10 @@ streams are unioned into one query. Each micro-batch:
    funding rate the result already shows just before it, so late funding or
    a late feed row corrects every later hour;
 4. rewrites only the touched ``(symbol, year)`` partitions of the result,
-   staged first because they are computed from the result itself; a re-run
-   micro-batch computes and writes the same partitions again.
+   staged first because they are computed from the result itself. A publish
+   that was interrupted is finished from its stage before the next
+   computation reads the result, so a re-run micro-batch never starts from
+   half-written partitions.
 
 The result table is updated in place, and after every feed has fully
 streamed it equals the batch matrix over the final tables, whatever the
@@ -39,6 +41,7 @@ from ..functions.timecols import year_of
 from ..operators.fill import FILL_BUCKET_MS, forward_fill, with_fill_bucket
 from ..operators import features as fx
 from ..plans import matrix as mx
+from ..sources.store import PUBLISHED, FileSystem, is_missing
 
 EPOCH = "epoch"
 YEAR = "year"
@@ -63,12 +66,35 @@ def _result_schema(spark: SparkSession) -> T.StructType:
 def _read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(_result_schema(spark)).parquet(result_path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
         return None
 
 
+def publish(spark: SparkSession, stage: str, result_path: str) -> None:
+    """Replace the partitions of the result that a complete stage holds, then mark the stage."""
+    (
+        spark.read.schema(_result_schema(spark)).parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("symbol", YEAR)
+        .parquet(result_path)
+    )
+    FileSystem(spark).touch(f"{stage}/{PUBLISHED}")
+
+
+def recover(spark: SparkSession, result_path: str) -> None:
+    """Finish publishes that were interrupted; stages that were not written completely are ignored."""
+    fs = FileSystem(spark)
+    for stage in fs.children(f"{result_path}_staging"):
+        if fs.exists(f"{stage}/_SUCCESS") and not fs.exists(f"{stage}/{PUBLISHED}"):
+            publish(spark, stage, result_path)
+
+
 def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, batch: DataFrame, epoch_id: int) -> None:
     """Store one micro-batch of tagged rows and rewrite the matrix hours it can change."""
+    recover(spark, result_path)
     (
         batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
         .repartition("symbol", year_of("ts"))
@@ -109,13 +135,8 @@ def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, bat
         .partitionBy("symbol", YEAR)
         .parquet(stage)
     )
-    (
-        spark.read.schema(_result_schema(spark)).parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol", YEAR)
-        .parquet(result_path)
-    )
+    publish(spark, stage, result_path)
+    FileSystem(spark).remove_own(stage)
 
 
 def start_matrix_stream(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 import pytest
+from pyspark.sql import DataFrame
 
 from perpflow.feeds import FEEDS
 from perpflow.operators import features as fx
@@ -12,6 +14,7 @@ from perpflow.plans import ingest, matrix
 from perpflow.sources import pages as pg
 from perpflow.sources.store import FeedStore
 from perpflow.sources.tables import FeedTables
+from perpflow.streaming import matrix as stream
 
 HOUR = 3_600_000
 FEED_BY_TABLE = {f.table: f for f in FEEDS}
@@ -98,3 +101,25 @@ def test_interrupted_publish_never_undoes_a_later_upsert(spark, scratch, monkeyp
     store.upsert(spec, rows_of(spark, "klines", [candle(0, close=0.9), candle(1, close=0.7)]))
     store.recover(spec)
     assert [r["close"] for r in store.scan(spec).orderBy("open_time").collect()] == [0.9, 0.7]
+
+
+def test_interrupted_matrix_publish_is_finished_before_the_batch_runs_again(spark, tables, scratch, monkeypatch):
+    inputs, result = f"{scratch}/inputs", f"{scratch}/result"
+    tagged = [matrix.tagged_schema_frame(matrix.tag_feed(tables[f.table], f)) for f in FEEDS]
+    rows = functools.reduce(DataFrame.unionByName, tagged)
+    first, second = rows.where(f"ts < {2 * HOUR}"), rows.where(f"ts >= {2 * HOUR}")
+    stream.refresh_symbols(spark, inputs, result, first, 0)
+
+    def stopped(spark, stage, path):
+        """Leaves the partition without its first hour."""
+        part = spark.read.parquet(stage).where("ts > 0")
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol", "year").parquet(path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream, "publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            stream.refresh_symbols(spark, inputs, result, second, 1)
+    stream.refresh_symbols(spark, inputs, result, second, 1)
+    out = stream.read_result(spark, result).orderBy("ts").collect()
+    assert [(r["ts"] // HOUR, r["funding_rate"]) for r in out] == [(0, 0.2), (2, 0.2), (3, 0.2)]
