@@ -3,8 +3,10 @@
 The kernel counts the subsequences of ``ORDER`` characters that two strings
 share, each weighed by ``DECAY`` to the length it spans. An insult with
 characters put in between ("id-i.ot") still shares most of them. The machine
-works on Nystrom features: the kernel between a text's words and a few
-landmark strings, made independent by the kernel among the landmarks.
+works on Nystrom features: the kernels between a text's words and a few
+landmark strings, summed over the words, so that many insults count for more
+than one chance resemblance, and made independent by the kernel among the
+landmarks.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from perpflow.llm.texts import map_batches, read_documents, saved
 
 ORDER = 3
 DECAY = 0.5
-POWER = 3
-LANDMARKS = 24
+LANDMARKS = 40
+
+#: Kernels are raised to this power, so that the faint ones of a long text's many words add up to little.
+POWER = 6
 
 #: A landmark begins words in this many times as large a share of toxic texts as of others, at least.
 ODDS = 2
@@ -32,7 +36,7 @@ ODDS = 2
 #: And in this share of the toxic texts, at least.
 SUPPORT = 0.01
 
-#: A sentence of a toxic text is toxic itself if a word comes this near to a landmark.
+#: A sentence of a toxic text is toxic itself if its words come this near to a landmark.
 WITNESS = 0.9
 
 #: Kernels below this count as none.
@@ -127,13 +131,13 @@ class Model(NamedTuple):
     slope: tuple[float, float]
 
     def score(self, pooled: np.ndarray) -> np.ndarray:
-        """The chance that texts with these strongest kernels are toxic."""
+        """The chance that texts with these likenesses to the landmarks are toxic."""
         features = np.column_stack((pooled @ self.whiten, np.ones(len(pooled)))) if len(self.landmarks) else np.ones((len(pooled), 1))
         return 1 / (1 + np.exp(-np.clip(self.slope[0] * (features @ self.plane) + self.slope[1], -30, 30)))
 
 
-def strongest(texts: list[str | None], landmarks: list[str], known: dict[str, np.ndarray | None]) -> np.ndarray:
-    """For each text and landmark, the greatest kernel of any word of the text.
+def likeness(texts: list[str | None], landmarks: list[str], known: dict[str, np.ndarray | None]) -> np.ndarray:
+    """For each text and landmark, the kernels of the text's distinct words, summed, as log(1 + sum).
 
     ``known`` remembers the kernels of words between calls, None for none.
     """
@@ -154,8 +158,29 @@ def strongest(texts: list[str | None], landmarks: list[str], known: dict[str, np
             known[new[i]] = rows[i]
     for i, words in enumerate(found):
         for row in filter(lambda r: r is not None, map(known.__getitem__, words)):
-            np.maximum(out[i], row, out=out[i])
-    return out
+            out[i] += row
+    return np.log1p(out)
+
+
+def beginnings(text: str | None) -> set[str]:
+    """The beginnings of a text's words that may become landmarks."""
+    return {w[:n] for word in words_in(text) for w in pieces(word) for n in range(SHORTEST, min(LONGEST, len(w)) + 1)}
+
+
+def spread(parts: list[str], odds: np.ndarray, has: np.ndarray, count: int) -> list[str]:
+    """``count`` of the word beginnings, the best first; ``has`` tells which toxic text (row) has which of them.
+
+    A text counts for less with each chosen beginning that it has, so texts
+    whose insults are rare get landmarks too. None begins another.
+    """
+    chosen: list[str] = []
+    covered, free = np.zeros(len(has), np.float32), np.ones(len(parts), bool)
+    while len(chosen) < count and free.any():
+        best = int(np.where(free, (1 / (1 + covered)) @ has * odds, -1).argmax())
+        chosen.append(parts[best])
+        covered += has[:, best]
+        free &= [not (p.startswith(parts[best]) or parts[best].startswith(p)) for p in parts]
+    return chosen
 
 
 def find_landmarks(texts: DataFrame, count: int = LANDMARKS) -> list[str]:
@@ -164,7 +189,7 @@ def find_landmarks(texts: DataFrame, count: int = LANDMARKS) -> list[str]:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         seen = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            seen[toxic].update({w[:n] for word in words_in(text) for w in pieces(word) for n in range(SHORTEST, min(LONGEST, len(w)) + 1)})
+            seen[toxic].update(beginnings(text))
         keys = list(seen[0] | seen[1])
         return pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.string()), *[pa.array([seen[t][k] for k in keys], pa.int64()) for t in (1, 0)]], ["part", "bad", "good"]
@@ -176,12 +201,20 @@ def find_landmarks(texts: DataFrame, count: int = LANDMARKS) -> list[str]:
         return []
     parts = map_batches(texts, run, "part string, bad long, good long").groupBy("part").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     odds = F.log((F.col("bad") / bad + 1e-3) / (F.col("good") / good + 1e-3))
-    ranked = parts.where(F.col("bad") >= max(2, SUPPORT * bad)).where(odds > float(np.log(ODDS))).withColumn("gain", F.col("bad") * odds).orderBy(F.desc("gain"), F.length("part").desc(), "part").limit(50 * count)
-    chosen: list[str] = []
-    for row in ranked.collect():
-        if len(chosen) < count and not any(row["part"].startswith(c) or c.startswith(row["part"]) for c in chosen):
-            chosen.append(row["part"])
-    return chosen
+    ranked = parts.where(F.col("bad") >= max(2, SUPPORT * bad)).withColumn("odds", odds).where(F.col("odds") > float(np.log(ODDS)))
+    best = ranked.orderBy(F.desc(F.col("bad") * F.col("odds")), F.length("part").desc(), "part").limit(50 * count).select("part", "odds").collect()
+    place = {row["part"]: i for i, row in enumerate(best)}
+
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [sorted(place[p] for p in beginnings(text) & place.keys()) for text in batch.column("text").to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "found"])
+
+    toxic = texts.where("toxic = 1").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = map_batches(toxic, find, "doc_id long, found array<int>").orderBy("doc_id", "found").toArrow()["found"]
+    has = np.zeros((len(rows), len(best)), np.float32)
+    for i, found in enumerate(rows):
+        has[i, found.as_py()] = 1
+    return spread(list(place), np.array([row["odds"] for row in best]), has, count)
 
 
 def fit(landmarks: list[str], pooled: np.ndarray, toxic: np.ndarray) -> Model:
@@ -226,10 +259,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, texts, toxic = (batch.column(c).to_pylist() for c in ("doc_id", "text", "toxic"))
         known: dict[str, np.ndarray | None] = {}
-        rows = [(i, t, x) for i, t, x in zip(ids, toxic, strongest(texts, landmarks, known).tolist())]
+        rows = [(i, t, x) for i, t, x in zip(ids, toxic, likeness(texts, landmarks, known).tolist())]
         for i, text, _ in filter(lambda row: row[2], zip(ids, texts, toxic)):
-            seen = strongest(_SENTENCE.split(text or ""), landmarks, known)
-            rows += [(i, SENTENCE, x) for x in np.unique(seen[(seen > WITNESS).any(axis=1)], axis=0).tolist()]
+            seen = likeness(_SENTENCE.split(text or ""), landmarks, known)
+            rows += [(i, SENTENCE, x) for x in np.unique(seen[(seen > np.log1p(WITNESS)).any(axis=1)], axis=0).tolist()]
         columns = list(zip(*rows))
         return pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.list_(pa.float32()))], ["doc_id", "toxic", "x"]
@@ -248,7 +281,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     known: dict[str, np.ndarray | None] = {}
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = model.score(strongest(batch.column("text").to_pylist(), model.landmarks, known))
+        scores = model.score(likeness(batch.column("text").to_pylist(), model.landmarks, known))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, score double")

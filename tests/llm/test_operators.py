@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from perpflow.llm import encoding, licence_scan, line_dedup, mixing, passages, quality_rules, simhash, winnowing
+from perpflow.llm import encoding, licence_scan, line_dedup, mixing, passages, quality_rules, simhash, toxicity, winnowing
 
 random.seed(7)
 WORDS = [f"w{i}" for i in range(300)]
@@ -106,3 +106,15 @@ def test_empty_table_gives_empty_results(docs):
     none = docs.limit(0)
     for operator in (passages.drop_repeats, simhash.near_duplicates, winnowing.fingerprint_stability, mixing.mix, line_dedup.drop_recurring_lines):
         assert operator(none).count() == 0
+
+
+def test_many_insults_weigh_more_than_one_chance_resemblance(spark):
+    # made-up insults, all beginning alike; every third clean text has one such word by chance
+    insults = [f"grolbexin{end}" for end in ("an", "ou", "ti", "mes", "lor")]
+    rows = [(i, f"{prose(30)} {' '.join(insults[i % 2:i % 2 + 4])}", 1) for i in range(40)]
+    rows += [(i, f"{prose(30)} {insults[i % 5] if i % 3 == 0 else ''}", 0) for i in range(40, 160)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([(1, "w1 w2 " + " ".join(insults[:4])), (2, "w1 w2 " + insults[0]), (3, "w1 w2")], "doc_id long, text string")
+    out = {r["doc_id"]: r["score"] for r in toxicity.score(asked, model).collect()}
+    assert out[1] >= 0.5 > out[2] and out[3] < 0.5
