@@ -95,6 +95,18 @@ def test_licence_is_found(docs):
     assert [(r["doc_id"], r["licence"]) for r in licence_scan.scan(docs).collect()] == [(15, "MIT")]
 
 
+def test_every_common_notice_line_is_found(spark):
+    notices = {
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "MIT": "Released under the MIT License.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    }
+    table = spark.createDataFrame([(i, f"{prose(20)}\n{line}\n{prose(5)}") for i, line in enumerate(notices.values())], "doc_id long, text string")
+    assert [r["licence"] for r in licence_scan.scan(table).orderBy("doc_id").collect()] == list(notices)
+
+
 def test_chunked_encoding_equals_whole_encoding(docs, monkeypatch):
     whole = {(r["doc_id"], tuple(r["ids"])) for r in encoding.encode(docs, encoding.default_model()).collect()}
     monkeypatch.setattr(encoding, "CHUNK", 100)
