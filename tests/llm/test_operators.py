@@ -91,6 +91,14 @@ def test_recurring_lines_stay_in_the_first_document(docs):
     assert out[0] == ROWS[0][1] and "the of and to" not in out[1] and out[13] is None
 
 
+def test_lines_that_differ_in_a_name_share_a_template(spark):
+    names = ["Anna", "Tom", "Mia", "Ben", "Eva", "Jon", "Lea", "Max"]
+    letters = str.maketrans("0123456789", "abcdefghij")  # numbers would match one another
+    rows = [(i, f"{prose(9).translate(letters)}\nPosted by {name} in News\nIt was {prose(6).translate(letters)}") for i, name in enumerate(names)]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: text if i == 0 else "\n".join(text.split("\n")[::2]) for i, text in rows}
+
+
 def test_licence_is_found(docs):
     assert [(r["doc_id"], r["licence"]) for r in licence_scan.scan(docs).collect()] == [(15, "MIT")]
 
