@@ -17,6 +17,9 @@ from perpflow.llm.texts import SPACE, packed, read_documents, saved, unpacked, w
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
+#: Punctuation around a word.
+OUTER = r"^\p{P}+|\p{P}+$"
+
 #: Function words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to in is that it for as was with be by on are this or an at from not "
@@ -77,7 +80,7 @@ def measured(rows: DataFrame, text: Column) -> DataFrame:
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
             (lines - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter("words", lambda w: F.regexp_replace(F.lower(w), OUTER, "").isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
             lines.cast("long").alias("n_lines"),
             matching(r"^\s*[-*•]\s").alias("n_bullet_lines"),
             matching(r"(\.\.\.|…)\s*$").alias("n_ellipsis_lines"),

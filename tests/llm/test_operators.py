@@ -86,6 +86,11 @@ def test_quality_rules_count_repeats(spark):
     assert out[2]["base_failed"] and not out[2]["kept"]
 
 
+def test_stop_words_count_in_any_case_and_beside_punctuation(spark):
+    table = spark.createDataFrame([(1, "The cat, «DE» (die), and: isn't theirs.")], "doc_id long, text string")
+    assert quality_rules.quality_report(table).first()["n_stop_words"] == 4
+
+
 def test_recurring_lines_stay_in_the_first_document(docs):
     out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs).collect()}
     assert out[0] == ROWS[0][1] and "the of and to" not in out[1] and out[13] is None
