@@ -17,10 +17,12 @@ time-range reads.
 
 Writes replace only the partitions present in the written rows (dynamic
 partition overwrite). An upsert first writes the complete merged rows of
-every partition it touches to a staging folder, and only then writes them
-into the table. The staged copy is kept and marked once published, so an
-interrupted publish is finished by running it again from staging, and no
-stored row is lost between the old and the new version of a partition.
+every partition it touches to a staging folder, marks that copy as whole, and
+only then writes it into the table. The staged copy is kept until it is
+published, so a publish that stopped midway is finished by running it again
+from staging, and no stored row is lost between the old and the new version of
+a partition. A staged copy that is not marked whole never reached the table
+and is ignored.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ from ..operators.joins import join_on
 from .tables import WATERMARKS_SCHEMA
 
 TIME_PART = "year"
+
+# Empty files that say how far a staged copy has come: written whole, and published into its table.
+STAGED = "_STAGED"
 PUBLISHED = "_PUBLISHED"
 
 
@@ -158,7 +163,9 @@ class FeedStore:
     def write(self, df: DataFrame, spec: FeedSpec, path: str | None = None) -> None:
         """Write feed rows, replacing only the ``period/symbol/year`` partitions they touch.
 
-        Each partition is written by one task as one file sorted by time.
+        Each partition is written by one task as one file sorted by time. A
+        copy written to another ``path`` than the feed's table is marked whole
+        once it is, which allows :meth:`recover` to publish it.
         """
         parts = partition_cols(spec)
         out = df.select(*spec.columns).withColumn(TIME_PART, year_of(spec.time_col))
@@ -170,6 +177,8 @@ class FeedStore:
             .partitionBy(*parts)
             .parquet(path or self.path(spec))
         )
+        if path is not None:
+            self.fs.touch(f"{path}/{STAGED}")
 
     def upsert(self, spec: FeedSpec, new_rows: DataFrame) -> str | None:
         """Merge rows into a feed: each new row replaces the stored row of its key whole.
@@ -185,9 +194,7 @@ class FeedStore:
         first_year = new.agg(F.min(TIME_PART)).first()[0]
         if first_year is None:
             return None
-        touched = new.select(*parts).distinct()
-        recent = self._read_raw(spec).where(F.col(TIME_PART) >= F.lit(first_year))
-        stored = join_on(recent, touched, parts, "left_semi")
+        stored = self._touched_partitions(spec, new, first_year)
         kept = join_on(stored, new.select(*spec.key_cols), spec.key_cols, "left_anti")
         merged = kept.unionByName(new)
         stage = f"{self.staging_path(spec)}/{uuid.uuid4().hex}"
@@ -198,6 +205,22 @@ class FeedStore:
         self.fs.remove_own(stage)
         return stage
 
+    def _touched_partitions(self, spec: FeedSpec, new: DataFrame, first_year: int) -> DataFrame:
+        """Stored rows of the partitions that ``new`` rows fall into.
+
+        Symbol and year are matched by plain equality, which lets Spark read
+        only the touched partitions while ``new`` is small. Rows without a
+        symbol match nothing that way, so their partition is always included.
+        """
+        parts = partition_cols(spec)
+        recent = self._read_raw(spec).where(F.col(TIME_PART) >= F.lit(first_year))
+        touched = new.where(F.col(TIME_PART) >= F.lit(first_year)).select(*parts).distinct()
+        same = [F.col(f"s.{c}") == F.col(f"n.{c}") for c in ("symbol", TIME_PART)]
+        if spec.periodic:
+            same.append(F.col("s.period").eqNullSafe(F.col("n.period")))
+        named = recent.alias("s").join(touched.alias("n"), same, "left_semi")
+        return named.unionByName(recent.where(F.col("symbol").isNull()))
+
     def publish(self, spec: FeedSpec, stage: str) -> None:
         """Write a staged load into the feed table, replacing exactly the partitions it holds.
 
@@ -222,7 +245,7 @@ class FeedStore:
         """Staged loads that were written completely, but whose publish did not finish."""
         return [
             s for s in self.fs.children(self.staging_path(spec))
-            if self.fs.exists(f"{s}/_SUCCESS") and not self.fs.exists(f"{s}/{PUBLISHED}")
+            if self.fs.exists(f"{s}/{STAGED}") and not self.fs.exists(f"{s}/{PUBLISHED}")
         ]
 
     def recover(self, spec: FeedSpec) -> int:

@@ -98,6 +98,7 @@ def test_interrupted_publish_never_undoes_a_later_upsert(spark, scratch, monkeyp
         stopped.setattr(FeedStore, "publish", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
         with pytest.raises(KeyboardInterrupt):
             store.upsert(spec, rows_of(spark, "klines", [candle(0, close=0.5)]))
+    assert len(store.pending_stages(spec)) == 1
     store.upsert(spec, rows_of(spark, "klines", [candle(0, close=0.9), candle(1, close=0.7)]))
     store.recover(spec)
     assert [r["close"] for r in store.scan(spec).orderBy("open_time").collect()] == [0.9, 0.7]
