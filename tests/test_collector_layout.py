@@ -11,8 +11,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from perpflow.feeds import FUNDING_RATE, KLINES
-from perpflow.sources.collector_layout import read_collector_marks, scan_collector_files
+from perpflow.feeds import FUNDING_RATE, KLINES, OPEN_INTEREST
+from perpflow.plans.migration import import_series_files
+from perpflow.sources.collector_layout import read_collector_marks, scan_collector_files, scan_series_files
+from perpflow.sources.store import FeedStore
 
 T = 1704067200000
 H = 3600000
@@ -87,3 +89,28 @@ def test_migration_into_the_store_keeps_every_row(spark, scratch):
     assert got == [("AAA", T), ("AAA", T + H), ("AAA", T + 2 * H), ("BBB", T)]
     marks = {(r.symbol, r.endpoint): r.last_start_time for r in mk.current_marks(store.state()).collect()}
     assert marks == {("AAA", "klines"): T + 2 * H}
+
+
+def test_files_with_differing_columns_and_types_are_read_alike(spark, scratch):
+    whole = pa.table({"symbol": ["AAA"] * 2, "timestamp": [T, T + H], "sumOpenInterest": [5, 6], "sumOpenInterestValue": ["7.5", ""]})
+    parts = pa.table({"symbol": ["BBB"], "timestamp": [T], "sumOpenInterest": [5.5], "CMCCirculatingSupply": [9]})
+    _write(scratch, "openInterestHist", "AAA", "1h", whole)
+    _write(scratch, "openInterestHist", "BBB", "5m", parts)
+    _write(scratch, "openInterestHist", "001", "1h", parts.slice(0, 0))
+    rows = scan_series_files(spark, scratch, OPEN_INTEREST)
+    assert rows.schema == OPEN_INTEREST.schema
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [(T, 5.0, 7.5, None, "1h", "AAA"), (T, 5.5, None, 9.0, "5m", "BBB"), (T + H, 6.0, None, None, "1h", "AAA")]
+
+
+def test_import_reports_rows_and_marks_of_every_series(spark, scratch):
+    _write(scratch, "klines", "AAA", "1h", _candles([T, T + H], 10.5))
+    marks = os.path.join(scratch, "_watermark")
+    os.makedirs(marks)
+    with open(os.path.join(marks, "BBB-fundingRate-period=None.json"), "w") as out:
+        json.dump({"symbol": "BBB", "period": None, "endpoint": "fundingRate", "last_startTime": 9, "update_time": 1,
+                   "update_time_UTC": "x"}, out)
+    store = FeedStore(spark, f"{scratch}/store")
+    for _ in range(2):
+        got = {tuple(r) for r in import_series_files(spark, scratch, store).collect()}
+        assert got == {("AAA", "klines", "1h", 2, T, T + H, 21.0, None), ("BBB", "fundingRate", None, 0, None, None, None, 9)}
