@@ -9,6 +9,8 @@ the session's checkpoint folder (see :mod:`perpflow.runtime`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,16 @@ from .operators import features as fx
 from .operators import marks as mk
 from .operators import series as sr
 from .operators.fill import forward_fill
-from .plans import audit, matrix
+from .plans import audit, matrix, refresh, repair
 from .plans import ingest as ing
+from .plans.runlog import RunLog
 from .runtime import run_dir
 from .sources import pages as pg
 from .sources import tables as src
 from .sources.store import FeedStore
 from .sources.tables import FeedTables
+from .streaming.loads import start_ingest_stream
+from .streaming.matrix import read_result, start_matrix_stream
 
 
 def _feeds(spark: SparkSession, folder: str) -> FeedTables:
@@ -325,6 +330,9 @@ def watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.watermark_audit(_feeds(spark, folder), mk.current_marks(src.read_watermark_rows(spark, folder)))
 
 
+# Streamed jobs land their input in so many rounds, with a restart of the stream after each.
+ROUNDS = 4
+
 # -- loads -------------------------------------------------------------------------------
 
 
@@ -420,6 +428,70 @@ def upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
     return store.scan(KLINES)
 
 
+def _landed(spark: SparkSession, folder: str, landing: str) -> Iterator[None]:
+    """Land the saved responses in rounds: whole runs together, in the order of their ids."""
+    pages = src.read_pages(spark, folder)
+    shares = [i / ROUNDS for i in range(1, ROUNDS)]
+    cuts = pages.agg(F.percentile_approx("batch_id", shares)).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = pages if low is None else pages.where(F.col("batch_id") > low)
+        part = part if high is None else part.where(F.col("batch_id") <= high)
+        part.write.mode("append").parquet(landing)
+        yield
+
+
+def _streamed(spark: SparkSession, folder: str, label: str, runs: DataFrame | None = None) -> FeedStore:
+    """A store loaded by the recurring stream, which is stopped and restarted after every round."""
+    store, work = _store(spark, folder, label)
+    for _ in _landed(spark, folder, f"{work}/landing"):
+        start_ingest_stream(spark, f"{work}/landing", store, f"{work}/checkpoint", runs=runs).awaitTermination()
+    return store
+
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved responses streamed into the feeds over several restarts; returns klines at the end."""
+    return _streamed(spark, folder, "ingest-stream").scan(KLINES)
+
+
+def run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What every run of the streamed load did to each of its series."""
+    runs = src.read_runs(spark, folder)
+    log = RunLog(_streamed(spark, folder, "run-log", runs))
+    log.close(runs)
+    return log.read()
+
+
+def feature_matrix_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix kept current while rows of all feeds arrive in mixed order, over several restarts."""
+    root = run_dir(spark, "matrix-stream")
+    tables = _feeds(spark, folder)
+    for r in range(ROUNDS):
+        for spec in FEEDS:
+            rows = tables[spec.table]
+            rows.where(F.pmod(F.xxhash64("symbol", spec.time_col), F.lit(ROUNDS)) == r).write.mode("append").parquet(f"{root}/landing/{spec.table}")
+        start_matrix_stream(spark, f"{root}/landing", f"{root}/inputs", f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return read_result(spark, f"{root}/result")
+
+
+def recover_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of late runs that the run-by-run load left behind, stored after it."""
+    store, work = _store(spark, folder, "recover-late")
+    pages = src.read_pages(spark, folder)
+    ing.ingest(spark, store, pages, f"{work}/load", replay=True)
+    parsed = ing.read_parsed(spark, f"{work}/load/parsed", ing.parse_pages(pages).schema)
+    return repair.recover_late_rows(store, parsed, f"{work}/repair")
+
+
+def feature_matrix_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored matrix brought up to date after a load, each row with what became of it."""
+    store, work = _store(spark, folder, "matrix-update")
+    path = f"{work}/matrix"
+    refresh.write_matrix(matrix.feature_matrix(_feeds(spark, folder)), path)
+    ing.ingest(spark, store, src.read_pages(spark, folder), f"{work}/load")
+    changes = refresh.update_matrix(spark, store, path, f"{work}/update")
+    return refresh.with_changes(read_result(spark, path), changes)
+
+
 # -- store operations ---------------------------------------------------------------------
 
 # Symbols read by the enumerated scan: one present, one that never traded.

@@ -29,6 +29,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -116,12 +117,17 @@ def stamp_after(state: DataFrame, now_ms: int | None) -> int:
 
 @dataclass
 class FeedLoad:
-    """What one feed load did: per-series counts, and the state rows it owes."""
+    """What a load adds to one feed, written down before the feed is touched."""
 
     spec: FeedSpec
-    stats: DataFrame  # symbol, endpoint, period, new_rows, loaded_max
+    loaded: DataFrame  # the rows to store, with endpoint, time and arrival order
     marks: DataFrame | None = None  # state rows to append once the data is written
 
+    @property
+    def stats(self) -> DataFrame:
+        """Per series: rows loaded and the greatest time among them."""
+        return self.loaded.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("new_rows"), F.max("time").alias("loaded_max"))
+
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     """Write to a new folder (never replacing one) and read back."""
@@ -129,7 +135,7 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def load_feed(
+def plan_feed(
     store: FeedStore,
     parsed: DataFrame,
     spec: FeedSpec,
@@ -138,7 +144,7 @@ def load_feed(
     write_marks: bool = True,
     replay: bool = False,
 ) -> FeedLoad:
-    """Load one feed from parsed pages into the store; see the module docstring.
+    """The rows of one feed that a load takes from parsed pages, and its new marks; see the module docstring.
 
     With ``replay`` every batch is applied against the marks left by the
     earlier batches instead of the marks at the start of the load.
@@ -156,18 +162,12 @@ def load_feed(
     loaded = keep_last(rows.select(*spec.columns, *extra, "endpoint", "time", *ARRIVAL), spec.key_cols)
     # Written once: the counts, the upsert and the marks all read these files,
     # never the lazy plan, which would see the marks this load appends.
-    loaded = _materialize(loaded, f"{work}/loaded/{spec.table}")
-    stats = loaded.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("new_rows"), F.max("time").alias("loaded_max")
-    )
-    staged = store.upsert(spec, loaded.select(*spec.columns))
-    if staged is None or not write_marks:
-        # Nothing above the marks (no data, no mark moves), or marks are left to the caller.
-        return FeedLoad(spec, stats)
-    stamp = stamp_after(state, now_ms)
-    moved = mk.state_rows(step_marks if step_marks is not None else mk.advance(stats, marks), stamp)
-    moved = _materialize(moved, f"{work}/marks")
-    return FeedLoad(spec, stats, moved)
+    load = FeedLoad(spec, _materialize(loaded, f"{work}/loaded/{spec.table}"))
+    if write_marks and not load.loaded.isEmpty():
+        stamp = stamp_after(state, now_ms)
+        moved = mk.state_rows(step_marks if step_marks is not None else mk.advance(load.stats, marks), stamp)
+        load.marks = _materialize(moved, f"{work}/marks/{spec.table}")
+    return load
 
 
 def _replay_filter(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -194,8 +194,7 @@ def _replay_filter(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFr
     return loadable, steps
 
 
-def ingest(
-    spark: SparkSession,
+def plan_loads(
     store: FeedStore,
     pages: DataFrame,
     work: str,
@@ -204,27 +203,47 @@ def ingest(
     write_marks: bool = True,
     replay: bool = False,
 ) -> list[FeedLoad]:
-    """Load landed pages into every listed feed; failures stay within their series.
+    """Parse landed pages once and write down, below ``work``, what every listed feed takes from them.
 
-    The feeds load as concurrent Spark jobs (they touch disjoint tables). Their
-    watermark rows are appended in one write after every feed's data is in
-    place, so a load that stops early leaves marks behind its data, never
-    ahead of it.
+    The feeds are planned as concurrent Spark jobs.
     """
     wanted = pages.where(F.col("endpoint").isin(*[spec.endpoint for spec in feeds]))
     parsed = stage_parsed(parse_pages(wanted), f"{work}/parsed")
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
-        futures = [
-            pool.submit(load_feed, store, parsed, spec, f"{work}/{spec.table}", now_ms, write_marks, replay)
-            for spec in feeds
-        ]
-        loads = [f.result() for f in futures]
-    owed = [ld.marks for ld in loads if ld.marks is not None]
+        futures = [pool.submit(plan_feed, store, parsed, spec, work, now_ms, write_marks, replay) for spec in feeds]
+        return [f.result() for f in futures]
+
+
+def apply_loads(store: FeedStore, loads: list[FeedLoad]) -> None:
+    """Store planned rows, then note the hours they touch, then append their marks.
+
+    Marks follow in one write after every feed's data is in place, so a load
+    that stops early leaves marks behind its data, never ahead of it. Applying
+    the same loads again changes nothing.
+    """
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = [pool.submit(store.upsert, ld.spec, ld.loaded.select(*ld.spec.columns)) for ld in loads]
+        stored = [ld for ld, f in zip(loads, futures) if f.result() is not None]
+    if stored:
+        store.note_changes([(ld.spec, ld.loaded) for ld in stored])
+    owed = [ld.marks for ld in stored if ld.marks is not None]
     if owed:
-        rows = owed[0]
-        for m in owed[1:]:
-            rows = rows.unionByName(m)
-        store.append_state(rows)
+        store.append_state(reduce(DataFrame.unionByName, owed))
+
+
+def ingest(
+    spark: SparkSession,
+    store: FeedStore,
+    pages: DataFrame,
+    work: str,
+    feeds: tuple[FeedSpec, ...] = FEEDS,
+    now_ms: int | None = None,
+    write_marks: bool = True,
+    replay: bool = False,
+) -> list[FeedLoad]:
+    """Load landed pages into every listed feed; failures stay within their series."""
+    loads = plan_loads(store, pages, work, feeds, now_ms, write_marks, replay)
+    apply_loads(store, loads)
     return loads
 
 

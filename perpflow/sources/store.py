@@ -6,6 +6,7 @@ Layout under a store root::
     {root}/funding_rate/symbol={s}/year={yyyy}/part-*.parquet
     {root}/_state/watermarks/part-*.parquet
     {root}/_staging/{table}/{load_id}/...
+    {root}/_changes/{load_id}/part-*.parquet
 
 A series is a ``period=/symbol=`` directory (funding: ``symbol=``). A series
 holds at most one row per period, so its size is bounded by its time span;
@@ -28,14 +29,15 @@ and is ignored.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from ..feeds import FEEDS, FeedSpec
-from ..functions.timecols import year_of
+from ..feeds import FEEDS, HOUR_MS, FeedSpec
+from ..functions.timecols import floor_time, year_of
 from ..operators.joins import join_on
 from .tables import WATERMARKS_SCHEMA
 
@@ -263,6 +265,31 @@ class FeedStore:
             for f in [pool.submit(self.write, tables[spec.table], spec) for spec in feeds]:
                 f.result()
 
+    # -- changes -------------------------------------------------------------
+
+    def note_changes(self, loads: list[tuple[FeedSpec, DataFrame]]) -> None:
+        """Write down which hours of which symbols stored rows fall into, for tables derived from the feeds.
+
+        Only rows of the hourly matrix count: those of period 1h, and funding.
+        """
+        hours = [
+            (rows.where(F.col("period") == "1h") if spec.periodic else rows).select(
+                "symbol", floor_time(spec.time_col, HOUR_MS).alias("ts")
+            )
+            for spec, rows in loads
+        ]
+        reduce(DataFrame.union, hours).distinct().write.parquet(f"{self.root}/_changes/{uuid.uuid4().hex}")
+
+    def pending_changes(self) -> list[str]:
+        """Folders of noted changes that :meth:`settle_changes` has not been told of."""
+        return [c for c in self.fs.children(f"{self.root}/_changes")
+                if self.fs.exists(f"{c}/_SUCCESS") and not self.fs.exists(f"{c}/{PUBLISHED}")]
+
+    def settle_changes(self, noted: list[str]) -> None:
+        """Mark noted changes as carried over into the derived tables."""
+        for folder in noted:
+            self.fs.touch(f"{folder}/{PUBLISHED}")
+
     # -- state ---------------------------------------------------------------
 
     def state(self) -> DataFrame:
