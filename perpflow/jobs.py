@@ -9,6 +9,7 @@ the session's checkpoint folder (see :mod:`perpflow.runtime`).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from .operators import features as fx
 from .operators import marks as mk
 from .operators import series as sr
 from .operators.fill import forward_fill
-from .plans import audit, matrix, refresh, repair
+from .plans import audit, catalog, fetches, matrix, refresh, repair
 from .plans import ingest as ing
 from .plans.runlog import RunLog
 from .runtime import run_dir
@@ -526,6 +527,23 @@ def register_tables(spark: SparkSession, folder: str) -> DataFrame:
     return store.register({"feature_matrix": matrix.feature_matrix(stored)})
 
 
+def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The feeds and the matrix defined in the catalog, then a load, then what a new session finds by name."""
+    store, work = _store(spark, folder, "catalog")
+    database = f"perpflow_{uuid.uuid4().hex[:12]}"
+    catalog.publish_catalog(store, database)
+    ing.ingest(spark, store, src.read_pages(spark, folder), f"{work}/load")
+    catalog.catalog_report(spark.newSession(), database).write.parquet(f"{work}/report")
+    return spark.read.parquet(f"{work}/report")
+
+
+def compact_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The load state folded into one current row per series."""
+    store = FeedStore(spark, f"{run_dir(spark, 'compact')}/store")
+    store.append_state(src.read_watermark_rows(spark, folder))
+    return store.compact_state()
+
+
 def sort_series(spark: SparkSession, folder: str) -> DataFrame:
     """Stored klines written sorted by series and time; each row's position in its series."""
     store, _ = _store(spark, folder, "sort-series", (KLINES,))
@@ -631,6 +649,16 @@ def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return audit.conflicting_redeliveries(src.read_pages(spark, folder))
 
 
+def page_retry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches that failed for a passing reason, and the later fetch that made up for each."""
+    return fetches.retry_report(src.read_pages(spark, folder))
+
+
+def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Paged fetches with the pages missing from them and the time lost."""
+    return fetches.chain_audit(src.read_pages(spark, folder))
+
+
 def late_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that landed after a run that started later."""
     return audit.late_batches(src.read_runs(spark, folder))

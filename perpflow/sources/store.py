@@ -5,6 +5,7 @@ Layout under a store root::
     {root}/{table}/period={p}/symbol={s}/year={yyyy}/part-*.parquet
     {root}/funding_rate/symbol={s}/year={yyyy}/part-*.parquet
     {root}/_state/watermarks/part-*.parquet
+    {root}/_state/compacted/watermarks-{n}/part-*.parquet
     {root}/_staging/{table}/{load_id}/...
     {root}/_changes/{load_id}/part-*.parquet
 
@@ -112,7 +113,10 @@ class FeedStore:
 
     @property
     def state_path(self) -> str:
-        return f"{self.root}/_state/watermarks"
+        """Where the load state is: the first folder, or the latest one that a compaction has completed."""
+        first = f"{self.root}/_state/watermarks"
+        whole = [c for c in self.fs.children(f"{self.root}/_state/compacted") if self.fs.exists(f"{c}/{STAGED}")]
+        return max(whole, key=lambda c: int(c.rsplit("-", 1)[1])) if whole else first
 
     def staging_path(self, spec: FeedSpec) -> str:
         return f"{self.root}/_staging/{spec.table}"
@@ -305,6 +309,23 @@ class FeedStore:
         """Append watermark rows; earlier rows are never rewritten."""
         rows.select(*WATERMARKS_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.state_path)
 
+    def compact_state(self) -> DataFrame:
+        """Fold the state into one current row per series and return it.
+
+        The rows go to a new folder, which takes the old one's place at the
+        moment it is marked whole: a stop before that leaves the old state, and
+        one after it the new. Superseded folders are no longer read. No load
+        may append state meanwhile.
+        """
+        series = ["symbol", "endpoint", "period"]
+        order = F.struct("update_time", "last_startTime", "update_time_UTC")
+        current = self.state().groupBy(*series).agg(F.max(order).alias("row")).select(*series, "row.*")
+        tried = [int(c.rsplit("-", 1)[1]) for c in self.fs.children(f"{self.root}/_state/compacted")]
+        path = f"{self.root}/_state/compacted/watermarks-{max(tried, default=0) + 1}"
+        current.select(*WATERMARKS_SCHEMA.fieldNames()).coalesce(1).write.parquet(path)
+        self.fs.touch(f"{path}/{STAGED}")
+        return self.state()
+
     # -- catalog -------------------------------------------------------------
 
     def register(self, views: dict[str, DataFrame] | None = None) -> DataFrame:
