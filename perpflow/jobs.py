@@ -242,21 +242,15 @@ def read_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     return mk.current_marks(src.read_watermark_rows(spark, folder))
 
 
-def _decoded_all(pages: DataFrame) -> DataFrame:
-    frames = []
-    for spec in FEEDS:
-        rows = pg.decode_feed(pages, spec)
-        frames.append(rows.select("page_id", "pos", "symbol", F.lit(spec.endpoint).alias("endpoint"), "period",
-                                  F.col(spec.time_col).alias("time")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _decoded_times(pages: DataFrame) -> DataFrame:
+    """(page_id, pos, series, time) of every decoded element, copies of a page once."""
+    rows = pg.element_times(pages).where("pos is not null")
+    return rows.select("page_id", "pos", *mk.SERIES, "time").dropDuplicates(["page_id", "pos"])
 
 
 def after_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded rows newer than their own series' current mark."""
-    rows = _decoded_all(src.read_pages(spark, folder))
+    rows = _decoded_times(src.read_pages(spark, folder))
     marks = mk.current_marks(src.read_watermark_rows(spark, folder))
     return mk.after_mark(mk.mark_of(rows, marks)).select(
         "page_id", "pos", "symbol", "endpoint", "period", "time", "mark"
@@ -265,32 +259,19 @@ def after_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_window(spark: SparkSession, folder: str) -> DataFrame:
     """First-load rows of series without state: launch-bounded candles and funding, newest derivatives."""
-    pages = src.read_pages(spark, folder)
     state = src.read_watermark_rows(spark, folder).select(*mk.SERIES).distinct()
-    frames = []
-    for spec in FEEDS:
-        rows = pg.decode_feed(pages, spec).select(
-            "page_id", "pos", "symbol", F.lit(spec.endpoint).alias("endpoint"), "period",
-            F.col(spec.time_col).alias("time"),
-        )
-        fresh = rows.alias("r").join(state.alias("m"), mk.series_match("r", "m"), "left_anti")
-        frames.append(mk.first_load_window(fresh, spec))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = _decoded_times(src.read_pages(spark, folder))
+    fresh = rows.alias("r").join(state.alias("m"), mk.series_match("r", "m"), "left_anti")
+    return mk.first_load_windows(fresh)
 
 
 def _loadable_max(pages: DataFrame, marks: DataFrame) -> DataFrame:
-    parsed = ing.parse_pages(pages)
-    frames = []
-    for spec in FEEDS:
-        rows = mk.after_mark(mk.mark_of(ing.candidates(parsed, spec), marks))
-        frames.append(rows.groupBy(*mk.SERIES).agg(F.max("time").alias("loaded_max")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """The greatest time that a load would take for each series: of whole fetches, closed, and above the mark."""
+    delivered = pg.element_times(pages).groupBy(*pg.SERIES_BATCH).agg(
+        F.bool_and("good").alias("good"), F.max(F.when(F.col("closed"), F.col("time"))).alias("time")
+    )
+    newest = delivered.where("good and time is not null").groupBy(*mk.SERIES).agg(F.max("time").alias("time"))
+    return mk.after_mark(mk.mark_of(newest, marks)).select(*mk.SERIES, F.col("time").alias("loaded_max"))
 
 
 def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,20 @@ def first_load_window(rows: DataFrame, spec: FeedSpec, time_col: str = "time") -
     return newest(rows, time_col, ["symbol", "endpoint", "period"], spec.page_limit, distinct_times=True)
 
 
+def first_load_windows(rows: DataFrame) -> DataFrame:
+    """:func:`first_load_window` for rows of all feeds together, told apart by ``endpoint``.
+
+    All feeds with a first start share it, and all others their page limit, so
+    two branches do for the seven.
+    """
+    out = None
+    for kind in {(s.first_start, s.page_limit if s.first_start is None else None): s for s in FEEDS}.values():
+        alike = [s.endpoint for s in FEEDS if s.first_start == kind.first_start and (s.first_start is not None or s.page_limit == kind.page_limit)]
+        part = first_load_window(rows.where(F.col("endpoint").isin(*alike)), kind)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def advance(loaded_max: DataFrame, marks: DataFrame) -> DataFrame:
     """New mark per series: the greater of the old mark and the greatest loaded time.
 

@@ -39,7 +39,7 @@ from ..feeds import FEEDS, FeedSpec
 from ..functions.timecols import epoch_ms
 from ..operators import marks as mk
 from ..operators.series import ARRIVAL, keep_last
-from ..sources.pages import SERIES_BATCH, element_maps, decode_elements, error_text, is_good_page
+from ..sources.pages import SERIES_BATCH, decode_elements, element_maps, element_times, error_text, is_good_page
 from ..sources.store import FeedStore
 
 SERIES = mk.SERIES
@@ -306,43 +306,21 @@ def fetch_report(runs: DataFrame, pages: DataFrame) -> DataFrame:
     times and the greatest one.
     """
     plan = mk.run_series(runs).select("batch_id", "symbol", "endpoint", "period")
-    parsed = parse_pages(pages)
-    facts = parsed.groupBy(*SERIES, "batch_id").agg(
-        F.count(F.lit(1)).alias("n_pages"), F.bool_or(~F.col("good")).alias("failed")
-    )
-    times = None
-    for spec in FEEDS:
-        p = parsed.where((F.col("endpoint") == spec.endpoint) & F.col("good"))
-        e = p.select(*SERIES, "batch_id", "fetched_ms", F.explode("elements").alias("fields"))
-        t = e.select(*SERIES, "batch_id", "fetched_ms",
-                     F.col("fields").getItem(dict((c, k) for c, k, _ in spec.fields)[spec.time_col])
-                     .try_cast("bigint").alias("time"),
-                     (F.col("fields").getItem("6").try_cast("bigint") if spec.candle else F.lit(None).cast("bigint"))
-                     .alias("close_time"))
-        if spec.candle:
-            t = t.where(F.col("close_time") <= F.col("fetched_ms"))
-        t = t.where(F.col("time").isNotNull()).select(*SERIES, "batch_id", "time")
-        times = t if times is None else times.unionByName(t)
-    per = times.groupBy(*SERIES, "batch_id").agg(
-        F.count_distinct("time").alias("n_times"), F.max("time").alias("max_time")
-    )
-    cond_f = mk.series_match("p", "f", SERIES + ["batch_id"])
-    cond_t = mk.series_match("p", "t", SERIES + ["batch_id"])
-    j = (
-        plan.alias("p")
-        .join(facts.alias("f"), cond_f, "left")
-        .join(per.alias("t"), cond_t, "left")
+    times = F.when(F.col("closed"), F.col("time"))
+    facts = element_times(pages).groupBy(*SERIES, "batch_id").agg(
+        F.bool_or(~F.col("good")).alias("failed"), F.count_distinct(times).alias("n_times"), F.max(times).alias("max_time")
     )
+    j = plan.alias("p").join(facts.alias("f"), mk.series_match("p", "f", SERIES + ["batch_id"]), "left")
     status = (
-        F.when(F.col("f.n_pages").isNull(), F.lit("skipped"))
+        F.when(F.col("f.failed").isNull(), F.lit("skipped"))
         .when(F.col("f.failed"), F.lit("failed"))
-        .when(F.coalesce(F.col("t.n_times"), F.lit(0)) == 0, F.lit("no_new_data"))
+        .when(F.coalesce(F.col("f.n_times"), F.lit(0)) == 0, F.lit("no_new_data"))
         .otherwise(F.lit("ok"))
     )
     ok = status == "ok"
     return j.select(
         "p.batch_id", "p.symbol", "p.endpoint",
         status.alias("status"),
-        F.when(ok, F.col("t.n_times")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
-        F.when(ok, F.col("t.max_time")).alias("last_time"),
+        F.when(ok, F.col("f.n_times")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+        F.when(ok, F.col("f.max_time")).alias("last_time"),
     )

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..feeds import CANDLE_FEEDS, FeedSpec
+from ..feeds import CANDLE_FEEDS, FEEDS, FeedSpec
 from ..functions.numbers import is_decimal_text, is_integer_text
 from ..functions.timecols import epoch_ms
 
@@ -133,6 +133,33 @@ def decode_elements(elements: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def element_times(pages: DataFrame) -> DataFrame:
+    """Time and close time of every element of every feed, in one pass over the pages.
+
+    Columns: ``page_id, pos``, the series-batch (funding has no period),
+    ``good``, ``time``, and ``closed``, which is false for candles that were
+    still open when fetched or have no close time. Bad and empty pages have one
+    row without a ``pos``. Jobs that only need times read the bodies once this
+    way instead of once per feed.
+    """
+    feed_key, periodic, candle = F.lit(None).cast("string"), F.lit(True), F.col("endpoint").isin(*CANDLE_ENDPOINTS)
+    for spec in FEEDS:
+        mine = F.col("endpoint") == spec.endpoint
+        wire = {name: key for name, key, _ in spec.fields}[spec.time_col]
+        feed_key = F.when(mine, F.lit(wire)).otherwise(feed_key)
+        periodic = F.when(mine, F.lit(spec.periodic)).otherwise(periodic)
+    elements = F.when(is_good_page(), element_maps(F.col("body"), F.col("endpoint")))
+    rows = pages.where(F.col("endpoint").isin(*[spec.endpoint for spec in FEEDS])).select(
+        "page_id", "batch_id", "symbol", "endpoint", F.when(periodic, F.col("period")).alias("period"),
+        epoch_ms("fetched_at").alias("fetched_ms"), is_good_page().alias("good"), feed_key.alias("key"), candle.alias("candle"),
+        F.posexplode_outer(elements).alias("pos", "fields"),
+    )
+    time = F.try_element_at("fields", F.col("key")).try_cast("bigint")
+    close = F.try_element_at("fields", F.lit("6")).try_cast("bigint")
+    closed = ~F.col("candle") | F.coalesce(close <= F.col("fetched_ms"), F.lit(False))
+    return rows.select("page_id", "pos", *SERIES_BATCH, "good", time.alias("time"), closed.alias("closed"))
+
+
 def decode_feed(pages: DataFrame, spec: FeedSpec, distinct_pages: bool = True) -> DataFrame:
     """Decode one feed's good pages into typed rows keyed by ``(page_id, pos)``.
 

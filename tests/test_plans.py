@@ -78,3 +78,9 @@ def test_results_do_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize("name", ["after_watermark", "advance_watermarks", "run_summary", "backfill_window"])
+def test_page_bodies_are_read_once_for_all_feeds(spark, name):
+    scans = [s for s in _scans(_plan(getattr(jobs, name)(spark, data_folder("sf0.001")))) if "body" in s]
+    assert len(scans) <= (2 if name == "backfill_window" else 1), scans
