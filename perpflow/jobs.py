@@ -32,6 +32,7 @@ from .operators import features as fx
 from .operators import marks as mk
 from .operators import series as sr
 from .operators.fill import forward_fill
+from .operators.joins import join_on
 from .plans import audit, catalog, fetches, matrix, refresh, repair
 from .plans import ingest as ing
 from .plans.runlog import RunLog
@@ -455,13 +456,25 @@ def feature_matrix_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_result(spark, f"{root}/result")
 
 
-def recover_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of late runs that the run-by-run load left behind, stored after it."""
-    store, work = _store(spark, folder, "recover-late")
+def _replayed(spark: SparkSession, folder: str, label: str) -> tuple[FeedStore, DataFrame, str]:
+    """A store with every landed run applied in turn, the parsed pages, and a work folder."""
+    store, work = _store(spark, folder, label)
     pages = src.read_pages(spark, folder)
     ing.ingest(spark, store, pages, f"{work}/load", replay=True)
-    parsed = ing.read_parsed(spark, f"{work}/load/parsed", ing.parse_pages(pages).schema)
-    return repair.recover_late_rows(store, parsed, f"{work}/repair")
+    return store, ing.read_parsed(spark, f"{work}/load/parsed", ing.parse_pages(pages).schema), f"{work}/repair"
+
+
+def recover_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of late runs that the run-by-run load left behind, stored after it."""
+    return repair.recover_late_rows(*_replayed(spark, folder, "recover-late"))
+
+
+def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows brought up to their newest delivery after the load; klines, with those it replaced marked."""
+    store, parsed, work = _replayed(spark, folder, "corrections")
+    fixed = repair.apply_corrections(store, parsed, work)["klines"].select(*KLINES.key_cols, F.lit(True).alias("fixed"))
+    rows = join_on(store.scan(KLINES), fixed, KLINES.key_cols, "left")
+    return rows.select(*KLINES.columns, F.coalesce("fixed", F.lit(False)).alias("corrected"))
 
 
 def feature_matrix_incremental(spark: SparkSession, folder: str) -> DataFrame:
