@@ -30,6 +30,15 @@ LANDMARKS = 40
 #: Kernels are raised to this power, so that the faint ones of a long text's many words add up to little.
 POWER = 6
 
+#: What is left of a landmark's kernel with itself if a character is put in. For tolerant landmarks, this counts as all.
+ENOUGH = 0.65
+
+#: A landmark is tolerant if no more than this share of harmless texts has a word that only tolerance takes for it.
+MISTAKEN = 0.002
+
+#: Harmless texts in which that is counted.
+HARMLESS = 2_000
+
 #: A landmark begins words in this many times as large a share of toxic texts as of others, at least.
 ODDS = 2
 
@@ -56,13 +65,15 @@ PIECE = 24
 
 _SPACED = re.compile(r"(?<!\S)(?:[^\W\d_][\s.\-_*]+){2,}[^\W\d_](?!\w)")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n")
+_PARTED = re.compile(r"\w[.\-_*]+\w")
 _GAPS = re.compile(r"[\s.\-_*]+")
 
 
 def words_in(text: str | None) -> set[str]:
-    """The distinct words of a text in lower case; letters set apart are also joined to a word."""
+    """The distinct words of a text in lower case; letters set apart, and the parts of a word, are also joined."""
     text = (text or "").lower()
-    return set(text.split()).union(_GAPS.sub("", spaced) for spaced in _SPACED.findall(text))
+    words = set(text.split())
+    return words.union(_GAPS.sub("", spaced) for spaced in _SPACED.findall(text)).union(_GAPS.sub("", w) for w in words if _PARTED.search(w))
 
 
 def pieces(word: str) -> list[str]:
@@ -101,8 +112,8 @@ def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
-def kernels(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel of every word with every landmark, as a share of the landmark's kernel with itself, at most 1.
+def kernels(words: list[str], landmarks: list[str], enough: np.ndarray) -> np.ndarray:
+    """Kernel of every word with every landmark, as a share of ``enough`` of the landmark's kernel with itself, at most 1.
 
     It is raised to a power, which leaves it a kernel and makes a near match count far more than a shared part.
     """
@@ -117,15 +128,16 @@ def kernels(words: list[str], landmarks: list[str]) -> np.ndarray:
         part = slice(start, start + (1 << 16))
         pair = left[w[part]]
         pair = pair[:, :np.count_nonzero(pair.any(axis=0))]
-        out[w[part], z[part]] = np.minimum(kernel(pair, right[z[part]]) / own[z[part]], 1) ** POWER
+        out[w[part], z[part]] = np.minimum(kernel(pair, right[z[part]]) / own[z[part]] / enough[z[part]], 1) ** POWER
     out[out < FAINT] = 0
     return out
 
 
 class Model(NamedTuple):
-    """Landmarks, the map that makes their kernels independent, and the fitted plane and slope."""
+    """Landmarks and their tolerance, the map that makes their kernels independent, and the fitted plane and slope."""
 
     landmarks: list[str]
+    enough: np.ndarray
     whiten: np.ndarray
     plane: np.ndarray
     slope: tuple[float, float]
@@ -136,7 +148,7 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.slope[0] * (features @ self.plane) + self.slope[1], -30, 30)))
 
 
-def likeness(texts: list[str | None], landmarks: list[str], known: dict[str, np.ndarray | None]) -> np.ndarray:
+def likeness(texts: list[str | None], landmarks: list[str], enough: np.ndarray, known: dict[str, np.ndarray | None]) -> np.ndarray:
     """For each text and landmark, the kernels of the text's distinct words, summed, as log(1 + sum).
 
     ``known`` remembers the kernels of words between calls, None for none.
@@ -150,7 +162,7 @@ def likeness(texts: list[str | None], landmarks: list[str], known: dict[str, np.
     new = list(set().union(*found).difference(known))
     parts = sorted(((i, piece) for i, word in enumerate(new) for piece in pieces(word)), key=lambda x: len(x[1]))
     if parts:
-        values = kernels([piece for _, piece in parts], landmarks)
+        values = kernels([piece for _, piece in parts], landmarks, enough)
         rows = np.zeros((len(new), len(landmarks)), np.float32)
         np.maximum.at(rows, [i for i, _ in parts], values)
         known.update(dict.fromkeys(new))
@@ -217,10 +229,33 @@ def find_landmarks(texts: DataFrame, count: int = LANDMARKS) -> list[str]:
     return spread(list(place), np.array([row["odds"] for row in best]), has, count)
 
 
-def fit(landmarks: list[str], pooled: np.ndarray, toxic: np.ndarray) -> Model:
+def tolerance(texts: DataFrame, landmarks: list[str]) -> np.ndarray:
+    """For each landmark, the share of its kernel that counts as all: ``ENOUGH`` if harmless words seldom reach it, else 1.
+
+    Insults unlike ordinary words can thus be found with a character put in,
+    while those that ordinary words resemble must match as they are.
+    """
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for text in batch.column("text").to_pylist():
+            parts = [piece for word in words_in(text) for piece in pieces(word)]
+            loose, strict = (kernels(parts, landmarks, np.full(len(landmarks), share, np.float32)) for share in (ENOUGH, 1))
+            found.append(np.flatnonzero(((loose == 1) & (strict < 1)).any(axis=0)).tolist())
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["found"])
+
+    enough = np.ones(len(landmarks), np.float32)
+    if landmarks:
+        harmless = sample_of(texts.where("toxic = 0").select("doc_id", "text"), HARMLESS)
+        found = map_batches(harmless.select("text"), run, "found array<int>").toArrow()["found"].to_pylist()
+        mistaken = np.bincount([i for row in found for i in row], minlength=len(landmarks))
+        enough[mistaken <= MISTAKEN * len(found)] = ENOUGH
+    return enough
+
+
+def fit(landmarks: list[str], enough: np.ndarray, pooled: np.ndarray, toxic: np.ndarray) -> Model:
     """The plane by Newton steps on the squared hinge loss, and the slope that turns distances into chances."""
     if landmarks:
-        gram = kernels(landmarks, landmarks).astype(np.float64)
+        gram = kernels(landmarks, landmarks, enough).astype(np.float64)
         values, vectors = np.linalg.eigh((gram + gram.T) / 2)
         whiten = vectors / np.sqrt(np.maximum(values, 0.05))
         x = np.column_stack((pooled @ whiten, np.ones(len(pooled))))
@@ -242,7 +277,7 @@ def fit(landmarks: list[str], pooled: np.ndarray, toxic: np.ndarray) -> Model:
         p = 1 / (1 + np.exp(-np.clip(distance @ slope, -30, 30)))
         curve = (distance * (weight * p * (1 - p))[:, None]).T @ distance + 1e-3 * np.eye(2)
         slope = slope - np.linalg.solve(curve, distance.T @ (weight * (p - goal)) + 1e-3 * slope)
-    return Model(landmarks, whiten, plane, (float(slope[0]), float(slope[1])))
+    return Model(landmarks, enough, whiten, plane, (float(slope[0]), float(slope[1])))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
@@ -255,13 +290,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = saved(texts_of(docs, sample_of(known)), "toxicity")
     landmarks = find_landmarks(texts)
+    enough = tolerance(texts, landmarks)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, texts, toxic = (batch.column(c).to_pylist() for c in ("doc_id", "text", "toxic"))
         known: dict[str, np.ndarray | None] = {}
-        rows = [(i, t, x) for i, t, x in zip(ids, toxic, likeness(texts, landmarks, known).tolist())]
+        rows = [(i, t, x) for i, t, x in zip(ids, toxic, likeness(texts, landmarks, enough, known).tolist())]
         for i, text, _ in filter(lambda row: row[2], zip(ids, texts, toxic)):
-            seen = likeness(_SENTENCE.split(text or ""), landmarks, known)
+            seen = likeness(_SENTENCE.split(text or ""), landmarks, enough, known)
             rows += [(i, SENTENCE, x) for x in np.unique(seen[(seen > np.log1p(WITNESS)).any(axis=1)], axis=0).tolist()]
         columns = list(zip(*rows))
         return pa.RecordBatch.from_arrays(
@@ -271,8 +307,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     rows = map_batches(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "toxic"), run, "doc_id long, toxic int, x array<float>")
     table = rows.orderBy("doc_id", "x").toArrow()
     if not table.num_rows:
-        return Model([], np.zeros((0, 0)), np.zeros(1), (0.0, 0.0))
-    return fit(landmarks, np.array(table["x"].to_pylist(), np.float64).reshape(table.num_rows, len(landmarks)), table["toxic"].to_numpy())
+        return Model([], np.zeros(0), np.zeros((0, 0)), np.zeros(1), (0.0, 0.0))
+    return fit(landmarks, enough, np.array(table["x"].to_pylist(), np.float64).reshape(table.num_rows, len(landmarks)), table["toxic"].to_numpy())
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -281,7 +317,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     known: dict[str, np.ndarray | None] = {}
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = model.score(likeness(batch.column("text").to_pylist(), model.landmarks, known))
+        scores = model.score(likeness(batch.column("text").to_pylist(), model.landmarks, model.enough, known))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, score double")
