@@ -236,17 +236,18 @@ def tolerance(texts: DataFrame, landmarks: list[str]) -> np.ndarray:
     while those that ordinary words resemble must match as they are.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for text in batch.column("text").to_pylist():
-            parts = [piece for word in words_in(text) for piece in pieces(word)]
-            loose, strict = (kernels(parts, landmarks, np.full(len(landmarks), share, np.float32)) for share in (ENOUGH, 1))
-            found.append(np.flatnonzero(((loose == 1) & (strict < 1)).any(axis=0)).tolist())
+        texts = [{piece for word in words_in(text) for piece in pieces(word)} for text in batch.column("text").to_pylist()]
+        parts = list(set().union(*texts))
+        share = kernels(parts, landmarks, np.ones(len(landmarks), np.float32))
+        alike = (share >= ENOUGH ** POWER) & (share < 1)
+        taken = {parts[i]: set(np.flatnonzero(alike[i]).tolist()) for i in np.flatnonzero(alike.any(axis=1))}
+        found = [sorted(set().union(*(taken[piece] for piece in text & taken.keys()))) for text in texts]
         return pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["found"])
 
     enough = np.ones(len(landmarks), np.float32)
     if landmarks:
         harmless = sample_of(texts.where("toxic = 0").select("doc_id", "text"), HARMLESS)
-        found = map_batches(harmless.select("text"), run, "found array<int>").toArrow()["found"].to_pylist()
+        found = map_batches(harmless.repartition(8, "doc_id").select("text"), run, "found array<int>").toArrow()["found"].to_pylist()
         mistaken = np.bincount([i for row in found for i in row], minlength=len(landmarks))
         enough[mistaken <= MISTAKEN * len(found)] = ENOUGH
     return enough
