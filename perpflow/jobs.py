@@ -33,7 +33,7 @@ from .operators import marks as mk
 from .operators import series as sr
 from .operators.fill import forward_fill
 from .operators.joins import join_on
-from .plans import audit, catalog, fetches, matrix, refresh, repair
+from .plans import audit, catalog, fetches, matrix, refresh, repair, rollup, signals
 from .plans import ingest as ing
 from .plans.runlog import RunLog
 from .runtime import run_dir
@@ -42,7 +42,7 @@ from .sources import tables as src
 from .sources.store import FeedStore
 from .sources.tables import FeedTables
 from .streaming.loads import start_ingest_stream
-from .streaming.matrix import read_result, start_matrix_stream
+from .streaming.matrix import compact_inputs, kept_report, read_result, start_matrix_stream
 
 
 def _feeds(spark: SparkSession, folder: str) -> FeedTables:
@@ -444,18 +444,34 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     return log.read()
 
 
-def feature_matrix_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The matrix kept current while rows of all feeds arrive in mixed order, over several restarts."""
-    root = run_dir(spark, "matrix-stream")
+def _matrix_streamed(spark: SparkSession, folder: str, root: str) -> Iterator[int]:
+    """Stream rows of all feeds in mixed order into a matrix below ``root``; yields after every round, the stream stopped."""
     tables = _feeds(spark, folder)
     for r in range(ROUNDS):
         for spec in FEEDS:
             rows = tables[spec.table]
             rows.where(F.pmod(F.xxhash64("symbol", spec.time_col), F.lit(ROUNDS)) == r).write.mode("append").parquet(f"{root}/landing/{spec.table}")
         start_matrix_stream(spark, f"{root}/landing", f"{root}/inputs", f"{root}/result", f"{root}/checkpoint").awaitTermination()
+        yield r
+
+
+def feature_matrix_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix kept current while rows of all feeds arrive in mixed order, over several restarts."""
+    root = run_dir(spark, "matrix-stream")
+    for _ in _matrix_streamed(spark, folder, root):
+        pass
     return read_result(spark, f"{root}/result")
 
 
+def compact_matrix_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the streamed matrix keeps, folded into one base per symbol midway and at the end."""
+    root = run_dir(spark, "matrix-compact")
+    for r in _matrix_streamed(spark, folder, root):
+        if r in (ROUNDS // 2 - 1, ROUNDS - 1):
+            compact_inputs(spark, f"{root}/inputs")
+    return kept_report(spark, f"{root}/inputs", f"{root}/result")
+
+
 def _replayed(spark: SparkSession, folder: str, label: str) -> tuple[FeedStore, DataFrame, str]:
     """A store with every landed run applied in turn, the parsed pages, and a work folder."""
     store, work = _store(spark, folder, label)
@@ -487,6 +503,14 @@ def feature_matrix_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.with_changes(read_result(spark, path), changes)
 
 
+def rollup_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles kept rolled up to 15m, 1h, 4h and 1d, brought up to date after a load."""
+    store, work = _store(spark, folder, "rollup", (KLINES,))
+    rollup.update_rollup(spark, store, f"{work}/rollup")
+    ing.ingest(spark, store, src.read_pages(spark, folder), f"{work}/load", (KLINES,))
+    return rollup.update_rollup(spark, store, f"{work}/rollup")
+
+
 # -- store operations ---------------------------------------------------------------------
 
 # Symbols read by the enumerated scan: one present, one that never traded.
@@ -653,6 +677,16 @@ def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     return fetches.chain_audit(src.read_pages(spark, folder))
 
 
+def feature_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each matrix feature ranks symbols by their return 1, 8 and 24 hours later."""
+    return signals.feature_signal(matrix.feature_matrix(_feeds(spark, folder)))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the hourly returns of every two symbols move together."""
+    return signals.return_correlations(src.read_feed_table(spark, folder, KLINES))
+
+
 def late_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that landed after a run that started later."""
     return audit.late_batches(src.read_runs(spark, folder))

@@ -272,27 +272,29 @@ class FeedStore:
     # -- changes -------------------------------------------------------------
 
     def note_changes(self, loads: list[tuple[FeedSpec, DataFrame]]) -> None:
-        """Write down which hours of which symbols stored rows fall into, for tables derived from the feeds.
-
-        Only rows of the hourly matrix count: those of period 1h, and funding.
-        """
+        """Write down which hours of which series stored rows fall into, for tables derived from the feeds."""
         hours = [
-            (rows.where(F.col("period") == "1h") if spec.periodic else rows).select(
-                "symbol", floor_time(spec.time_col, HOUR_MS).alias("ts")
+            rows.select(
+                F.lit(spec.table).alias("feed"), (F.col("period") if spec.periodic else F.lit(None).cast("string")).alias("period"),
+                "symbol", floor_time(spec.time_col, HOUR_MS).alias("ts"),
             )
             for spec, rows in loads
         ]
         reduce(DataFrame.union, hours).distinct().write.parquet(f"{self.root}/_changes/{uuid.uuid4().hex}")
 
-    def pending_changes(self) -> list[str]:
-        """Folders of noted changes that :meth:`settle_changes` has not been told of."""
+    def pending_changes(self, reader: str = "matrix") -> list[str]:
+        """Folders of noted changes that a derived table has not yet taken over."""
         return [c for c in self.fs.children(f"{self.root}/_changes")
-                if self.fs.exists(f"{c}/_SUCCESS") and not self.fs.exists(f"{c}/{PUBLISHED}")]
+                if self.fs.exists(f"{c}/_SUCCESS") and not self.fs.exists(f"{c}/{PUBLISHED}_{reader}")]
+
+    def changed_hours(self, noted: list[str]) -> DataFrame:
+        """(feed, period, symbol, ts) of the hours that noted changes touched; funding has no period."""
+        return self.spark.read.schema("feed string, period string, symbol string, ts long").parquet(*noted)
 
-    def settle_changes(self, noted: list[str]) -> None:
-        """Mark noted changes as carried over into the derived tables."""
+    def settle_changes(self, noted: list[str], reader: str = "matrix") -> None:
+        """Mark noted changes as carried over into a derived table."""
         for folder in noted:
-            self.fs.touch(f"{folder}/{PUBLISHED}")
+            self.fs.touch(f"{folder}/{PUBLISHED}_{reader}")
 
     # -- state ---------------------------------------------------------------
 

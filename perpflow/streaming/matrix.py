@@ -19,6 +19,9 @@ streams are unioned into one query. Each micro-batch:
    computation reads the result, so a re-run micro-batch never starts from
    half-written partitions.
 
+:func:`compact_inputs` folds the micro-batches' rows into one base per symbol
+while the stream is stopped; later micro-batches are added beside the base.
+
 The result table is updated in place, and after every feed has fully
 streamed it equals the batch matrix over the final tables, whatever the
 arrival order and micro-batch split. Restarting on the same checkpoint
@@ -36,14 +39,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..feeds import FEEDS
+from ..feeds import FEEDS, FUNDING_RATE
 from ..functions.timecols import year_of
 from ..operators.fill import FILL_BUCKET_MS, forward_fill, with_fill_bucket
 from ..operators import features as fx
 from ..plans import matrix as mx
-from ..sources.store import PUBLISHED, FileSystem, is_missing
+from ..sources.store import PUBLISHED, STAGED, FileSystem, is_missing
 
 EPOCH = "epoch"
+# The number that folded rows are kept under; micro-batches count from 0.
+BASE = -1
 YEAR = "year"
 
 
@@ -92,6 +97,56 @@ def recover(spark: SparkSession, result_path: str) -> None:
             publish(spark, stage, result_path)
 
 
+def inputs_folder(spark: SparkSession, inputs_path: str) -> str:
+    """Where the kept rows are: ``inputs_path``, or the latest folder that a compaction has completed."""
+    fs = FileSystem(spark)
+    whole = [c for c in fs.children(f"{inputs_path}_folded") if fs.exists(f"{c}/{STAGED}")]
+    return max(whole, key=lambda c: int(c.rsplit("-", 1)[1])) if whole else inputs_path
+
+
+def read_inputs(spark: SparkSession, inputs_path: str) -> DataFrame:
+    """The kept rows of all feeds, with the micro-batch that brought them, or ``BASE``."""
+    tagged = mx.tagged_schema_frame(mx.tag_feed(spark.createDataFrame([], FUNDING_RATE.schema), FUNDING_RATE)).schema
+    schema = T.StructType([*tagged.fields, T.StructField(EPOCH, T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(inputs_folder(spark, inputs_path)).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def compact_inputs(spark: SparkSession, inputs_path: str) -> None:
+    """Fold the rows kept from all micro-batches into one base per symbol, each row once.
+
+    Run it while the stream is stopped; the stream then goes on from its
+    checkpoint. The base is written to a new folder, which takes the old one's
+    place at the moment it is marked whole, so a stop midway loses no row.
+    Superseded folders are no longer read. Without new micro-batches since the
+    last compaction nothing is written.
+    """
+    kept = read_inputs(spark, inputs_path)
+    if kept.where(F.col(EPOCH) != BASE).isEmpty():
+        return
+    # A micro-batch that was run again after a compaction has brought its rows twice.
+    rows = kept.drop(EPOCH).withColumn(YEAR, year_of("ts")).repartition("symbol", YEAR).dropDuplicates().drop(YEAR)
+    fs = FileSystem(spark)
+    tried = [int(c.rsplit("-", 1)[1]) for c in fs.children(f"{inputs_path}_folded")]
+    folder = f"{inputs_path}_folded/inputs-{max(tried, default=0) + 1}"
+    rows.withColumn(EPOCH, F.lit(BASE).cast("bigint")).write.partitionBy("symbol", EPOCH).parquet(folder)
+    fs.touch(f"{folder}/{STAGED}")
+
+
+def kept_report(spark: SparkSession, inputs_path: str, result_path: str) -> DataFrame:
+    """(symbol, input_rows, matrix_rows, last_ts): what is kept for each symbol, and what the matrix holds of it."""
+    kept = read_inputs(spark, inputs_path).groupBy("symbol").agg(F.count(F.lit(1)).alias("input_rows"))
+    result = _read_result(spark, result_path)
+    if result is None:
+        result = spark.createDataFrame([], mx.matrix_schema())
+    rows = result.groupBy("symbol").agg(F.count(F.lit(1)).alias("matrix_rows"), F.max("ts").alias("last_ts"))
+    return kept.join(rows, "symbol", "left").select("symbol", "input_rows", F.coalesce("matrix_rows", F.lit(0)).cast("long").alias("matrix_rows"), "last_ts")
+
+
 def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, batch: DataFrame, epoch_id: int) -> None:
     """Store one micro-batch of tagged rows and rewrite the matrix hours it can change."""
     recover(spark, result_path)
@@ -101,10 +156,9 @@ def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, bat
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol", EPOCH)
-        .parquet(inputs_path)
+        .parquet(inputs_folder(spark, inputs_path))
     )
-    schema = T.StructType(list(batch.schema.fields) + [T.StructField(EPOCH, T.LongType())])
-    inputs = spark.read.schema(schema).parquet(inputs_path)
+    inputs = read_inputs(spark, inputs_path)
     mine = inputs.where(F.col(EPOCH) == epoch_id)
     start = mine.groupBy("symbol").agg(F.min("ts").alias("from_ts"))
     if start.isEmpty():
