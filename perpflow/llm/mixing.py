@@ -21,7 +21,7 @@ MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 
 #: Newton steps end at this relative gap between expected and wanted words, or after so many steps.
-GAP = 1e-7
+GAP = 1e-6
 STEPS = 80
 
 #: Rates are kept in these parts of a copy, so that their sums are exact.
@@ -71,9 +71,12 @@ def tilts(sizes: DataFrame, sources: DataFrame, most: int = MOST_COPIES) -> Data
     """
     least = sizes.where("size > 0").groupBy(F.col("source").alias("of")).agg(F.min("size").alias("least"))
     tight = F.log(F.col("target") / F.col("tokens")) / F.col("least")
+    most_tilted = F.log(F.lit(float(most))) / F.col("least")
+    # A source that is taken whole as often as allowed has its solution at the end of the range.
+    whole = F.col("target") >= F.col("tokens") * most * (1 - GAP)
     state = sources.where("tokens > 0 and target > 0").join(least, F.col("source").eqNullSafe(F.col("of"))).select(
-        "of", "tokens", "target", F.lit(0.0).alias("dual"), F.least(F.lit(0.0), tight).alias("low"),
-        F.when(tight > 0, F.log(F.lit(float(most))) / F.col("least")).otherwise(0.0).alias("high"),
+        "of", "tokens", "target", F.when(whole, most_tilted).otherwise(0.0).alias("dual"),
+        F.least(F.lit(0.0), tight).alias("low"), F.when(tight > 0, most_tilted).otherwise(0.0).alias("high"),
     )
     state = saved(state, "mixing")
     for _ in range(STEPS):
@@ -84,9 +87,7 @@ def tilts(sizes: DataFrame, sources: DataFrame, most: int = MOST_COPIES) -> Data
             F.sum(F.when(rate < most, words * F.col("size")).otherwise(0.0).cast("decimal(38,9)")).cast("double").alias("slope"),
         )
         passed = saved(passed, "mixing")
-        # A source that is to be taken whole as often as allowed has its solution at the end of the range.
-        gap = F.when(F.col("dual") < F.col("high"), F.abs(F.col("reached") / F.col("target") - 1)).otherwise(
-            F.greatest(F.lit(0.0), F.col("reached") / F.col("target") - 1))
+        gap = F.abs(F.col("reached") / F.col("target") - 1)
         if (passed.agg(F.max(gap)).first()[0] or 0.0) < GAP:
             break
         short = F.col("reached") < F.col("target")

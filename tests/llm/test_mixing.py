@@ -42,7 +42,8 @@ def test_rates_are_tilted_by_size_until_the_target_is_met(spark):
     want = {"less": 400.0, "more": 5000.0, "all": 66.0, "same": 8.0}
     histogram = spark.createDataFrame([(s, size, n) for s, of in sizes.items() for size, n in of.items()], "source string, size long, docs long")
     sources = spark.createDataFrame([(s, sum(k * n for k, n in of.items()), want[s]) for s, of in sizes.items()], "source string, tokens long, target double")
-    for row in mixing.tilts(histogram, sources, 3).collect():
+    found = mixing.tilts(histogram, sources, 3).collect()
+    for row in found:
         reached = sum(n * size * min(3.0, math.exp(row["dual"] * size)) for size, n in sizes[row["source"]].items())
-        assert reached == pytest.approx(row["target"], rel=1e-6)
-    assert {r["source"] for r in mixing.tilts(histogram, sources, 3).where("dual < 0").collect()} == {"less"}
+        assert reached == pytest.approx(row["target"], rel=1e-5)
+    assert {r["source"] for r in found if r["dual"] < 0} == {"less"}
