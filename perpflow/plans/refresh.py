@@ -72,8 +72,8 @@ def update_matrix(spark: SparkSession, store: FeedStore, path: str, work: str) -
     none = spark.createDataFrame([], "symbol string, ts long, change string")
     if not noted:
         return none
-    # only rows of period 1h, and funding, belong to the matrix
-    hours = store.changed_hours(noted).where(F.col("period").eqNullSafe("1h") | (F.col("feed") == FUNDING_RATE.table)).select("symbol", "ts").distinct()
+    # only rows of period 1h belong to the matrix, and funding, which has no period
+    hours = store.changed_hours(noted).where(F.coalesce("period", F.lit("1h")) == "1h").select("symbol", "ts").distinct()
     first_hour = hours.agg(F.min("ts")).first()[0]
     if first_hour is None:
         store.settle_changes(noted)
