@@ -84,3 +84,14 @@ def test_results_do_not_depend_on_shuffle_partitions(spark):
 def test_page_bodies_are_read_once_for_all_feeds(spark, name):
     scans = [s for s in _scans(_plan(getattr(jobs, name)(spark, data_folder("sf0.001")))) if "body" in s]
     assert len(scans) <= (2 if name == "backfill_window" else 1), scans
+
+
+def _reads_above_elements(df) -> list[str]:
+    """Steps that read bodies after a page's elements have become rows, so once per element and not per page."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    exploded = max(i for i, line in enumerate(plan) if "Generate posexplode" in line)
+    return [line for line in plan[:exploded] if "body#" in line]
+
+
+def test_run_summary_reads_each_body_once_per_page(spark):
+    assert not _reads_above_elements(jobs.run_summary(spark, data_folder("sf0.001")))
