@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from perpflow import jobs
+from perpflow.operators.marks import current_marks
+from perpflow.sources.tables import read_pages, read_watermark_rows
 
 from .conftest import data_folder
 
@@ -95,3 +97,8 @@ def _reads_above_elements(df) -> list[str]:
 
 def test_run_summary_reads_each_body_once_per_page(spark):
     assert not _reads_above_elements(jobs.run_summary(spark, data_folder("sf0.001")))
+
+
+def test_new_marks_read_each_body_once_per_page(spark):
+    pages, state = (read(spark, data_folder("sf0.001")) for read in (read_pages, read_watermark_rows))
+    assert not _reads_above_elements(jobs._loadable_max(pages, current_marks(state)))
