@@ -102,3 +102,7 @@ def test_run_summary_reads_each_body_once_per_page(spark):
 def test_new_marks_read_each_body_once_per_page(spark):
     pages, state = (read(spark, data_folder("sf0.001")) for read in (read_pages, read_watermark_rows))
     assert not _reads_above_elements(jobs._loadable_max(pages, current_marks(state)))
+
+
+def test_advance_watermarks_reads_each_body_once_per_page(spark):
+    assert not _reads_above_elements(jobs.advance_watermarks(spark, data_folder("sf0.001")))
