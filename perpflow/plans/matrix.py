@@ -155,13 +155,18 @@ def _funding_by_hour(funding: DataFrame, lo_raw=None, hi_raw=None) -> DataFrame:
 
 
 def _joined_by_joins(tables, period: str | None, on_zero: str, lo_raw, hi_raw) -> DataFrame:
-    """Inner joins of the six periodic feeds and the left join of funding on ``(symbol, ts)``."""
+    """Inner joins of the six periodic feeds and the left join of funding on ``(symbol, ts)``.
+
+    The feeds are joined by sorting. Compressed, a large one can look small
+    enough to send to every executor, and unpacked, six of them together fill
+    the driver's memory.
+    """
     k = fx.hourly_klines(_time_bounds(tables.klines, "open_time", lo_raw, hi_raw), period, on_zero)
     out = k
     for spec in JOINED_FEEDS:
         df = _time_bounds(tables[spec.table], spec.time_col, lo_raw, hi_raw)
-        out = out.join(fx.hourly_feature(df, spec, period), ["symbol", "ts"], "inner")
-    return out.join(_funding_by_hour(tables.funding_rate, lo_raw, hi_raw), ["symbol", "ts"], "left")
+        out = out.join(fx.hourly_feature(df, spec, period).hint("merge"), ["symbol", "ts"], "inner")
+    return out.join(_funding_by_hour(tables.funding_rate, lo_raw, hi_raw).hint("merge"), ["symbol", "ts"], "left")
 
 
 def _carry_in_seed(tables, period, funding: str, lo_raw: int) -> DataFrame:

@@ -106,3 +106,9 @@ def test_new_marks_read_each_body_once_per_page(spark):
 
 def test_advance_watermarks_reads_each_body_once_per_page(spark):
     assert not _reads_above_elements(jobs.advance_watermarks(spark, data_folder("sf0.001")))
+
+
+def test_join_chain_sends_no_feed_to_every_executor(spark):
+    plan = _plan(jobs.feature_matrix_joins(spark, data_folder("sf0.001")))
+    by_hour = [line for line in plan.splitlines() if re.search(r"Join \[symbol#\d+, ts#", line)]
+    assert len(by_hour) >= 6 and all("SortMergeJoin" in line for line in by_hour), by_hour
