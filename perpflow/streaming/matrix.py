@@ -44,7 +44,7 @@ from ..functions.timecols import year_of
 from ..operators.fill import FILL_BUCKET_MS, forward_fill, with_fill_bucket
 from ..operators import features as fx
 from ..plans import matrix as mx
-from ..sources.store import PUBLISHED, STAGED, FileSystem, is_missing
+from ..sources.store import PUBLISHED, STAGED, FileSystem, few_listing_tasks, is_missing, replace_partitions
 
 EPOCH = "epoch"
 # The number that folded rows are kept under; micro-batches count from 0.
@@ -70,7 +70,8 @@ def _result_schema(spark: SparkSession) -> T.StructType:
 
 def _read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(_result_schema(spark)).parquet(result_path)
+        with few_listing_tasks(spark):
+            return spark.read.schema(_result_schema(spark)).parquet(result_path)
     except AnalysisException as err:
         if not is_missing(err):
             raise
@@ -79,13 +80,7 @@ def _read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
 
 def publish(spark: SparkSession, stage: str, result_path: str) -> None:
     """Replace the partitions of the result that a complete stage holds, then mark the stage."""
-    (
-        spark.read.schema(_result_schema(spark)).parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol", YEAR)
-        .parquet(result_path)
-    )
+    replace_partitions(spark.read.schema(_result_schema(spark)).parquet(stage), ["symbol", YEAR], ["ts"], result_path)
     FileSystem(spark).touch(f"{stage}/{PUBLISHED}")
 
 
@@ -109,7 +104,8 @@ def read_inputs(spark: SparkSession, inputs_path: str) -> DataFrame:
     tagged = mx.tagged_schema_frame(mx.tag_feed(spark.createDataFrame([], FUNDING_RATE.schema), FUNDING_RATE)).schema
     schema = T.StructType([*tagged.fields, T.StructField(EPOCH, T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(inputs_folder(spark, inputs_path)).select(*schema.fieldNames())
+        with few_listing_tasks(spark):
+            return spark.read.schema(schema).parquet(inputs_folder(spark, inputs_path)).select(*schema.fieldNames())
     except AnalysisException as err:
         if not is_missing(err):
             raise
@@ -181,14 +177,7 @@ def refresh_symbols(spark: SparkSession, inputs_path: str, result_path: str, bat
 
     # Staged first: the new partitions are computed from the result table itself.
     stage = f"{result_path}_staging/epoch-{epoch_id}-{uuid.uuid4().hex[:8]}"
-    (
-        merged.withColumn(YEAR, year_of("ts"))
-        .repartition("symbol", YEAR)
-        .sortWithinPartitions("symbol", YEAR, "ts")
-        .write.mode("errorifexists")
-        .partitionBy("symbol", YEAR)
-        .parquet(stage)
-    )
+    merged.withColumn(YEAR, year_of("ts")).write.parquet(stage)
     publish(spark, stage, result_path)
     FileSystem(spark).remove_own(stage)
 
@@ -214,4 +203,5 @@ def start_matrix_stream(
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The maintained matrix, in matrix column order."""
-    return spark.read.schema(_result_schema(spark)).parquet(result_path).select(*mx.MATRIX_COLUMNS)
+    with few_listing_tasks(spark):
+        return spark.read.schema(_result_schema(spark)).parquet(result_path).select(*mx.MATRIX_COLUMNS)
