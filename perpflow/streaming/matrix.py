@@ -47,6 +47,8 @@ from ..plans import matrix as mx
 from ..sources.store import PUBLISHED, STAGED, FileSystem, few_listing_tasks, is_missing, replace_partitions
 
 EPOCH = "epoch"
+# Rows that one task folds, so that the memory it takes stays the same however many there are.
+FOLD_ROWS = 100_000
 # The number that folded rows are kept under; micro-batches count from 0.
 BASE = -1
 YEAR = "year"
@@ -125,7 +127,8 @@ def compact_inputs(spark: SparkSession, inputs_path: str) -> None:
     if kept.where(F.col(EPOCH) != BASE).isEmpty():
         return
     # A micro-batch that was run again after a compaction has brought its rows twice.
-    rows = kept.drop(EPOCH).withColumn(YEAR, year_of("ts")).repartition("symbol", YEAR).dropDuplicates().drop(YEAR)
+    tasks = kept.count() // FOLD_ROWS + 1
+    rows = kept.drop(EPOCH).withColumn(YEAR, year_of("ts")).repartition(tasks, "symbol", YEAR).dropDuplicates().drop(YEAR)
     fs = FileSystem(spark)
     tried = [int(c.rsplit("-", 1)[1]) for c in fs.children(f"{inputs_path}_folded")]
     folder = f"{inputs_path}_folded/inputs-{max(tried, default=0) + 1}"

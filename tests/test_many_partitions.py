@@ -1,4 +1,4 @@
-"""Tables of many symbols are opened and staged without a task or a file for each."""
+"""Tables of many symbols are opened, staged and folded without a task, a file or ever more memory for each."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from perpflow.feeds import FUNDING_RATE
+from perpflow.plans import matrix
 from perpflow.sources.store import FeedStore
+from perpflow.streaming import matrix as stream
 
 SYMBOLS = 70
 
@@ -46,3 +49,13 @@ def test_staged_rows_are_not_split_by_symbol(spark, scratch, rows, monkeypatch):
     store.upsert(FUNDING_RATE, rows)
     assert len(kept) == 1 and not [p for p in Path(kept[0]).iterdir() if p.is_dir()]
     assert store.scan(FUNDING_RATE).count() == 2 * SYMBOLS
+
+
+def test_kept_rows_are_folded_in_shares_of_bounded_size(spark, scratch, rows, monkeypatch):
+    tagged = matrix.tagged_schema_frame(matrix.tag_feed(rows, FUNDING_RATE)).withColumn("epoch", F.lit(0).cast("bigint"))
+    tagged.write.partitionBy("symbol", "epoch").parquet(f"{scratch}/inputs")
+    monkeypatch.setattr(stream, "FOLD_ROWS", 20)
+    stream.compact_inputs(spark, f"{scratch}/inputs")
+    folded = stream.inputs_folder(spark, f"{scratch}/inputs").removeprefix("file:")
+    assert len({p.name.split("-")[1] for p in Path(folded).rglob("part-*.parquet")}) > 2
+    assert stream.read_inputs(spark, f"{scratch}/inputs").count() == tagged.count()
