@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .store import PUBLISHED, FileSystem, is_missing
+from .store import PUBLISHED, FileSystem, few_listing_tasks, is_missing, replace_partitions
 
 
 class PartitionedTable:
@@ -21,20 +21,15 @@ class PartitionedTable:
     def read(self, path: str | None = None) -> DataFrame:
         """The rows of the table, none if it was never written."""
         try:
-            return self.spark.read.schema(self.schema).parquet(path or self.path).select(*self.schema.fieldNames())
+            with few_listing_tasks(self.spark):
+                return self.spark.read.schema(self.schema).parquet(path or self.path).select(*self.schema.fieldNames())
         except AnalysisException as err:
             if not is_missing(err):
                 raise
             return self.spark.createDataFrame([], self.schema)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        (
-            rows.select(*self.schema.fieldNames()).repartition(*self.parts).sortWithinPartitions(*self.parts, *self.order)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.parts).parquet(path)
-        )
-
     def _publish(self, stage: str) -> None:
-        self._write(self.read(stage), self.path)
+        replace_partitions(self.read(stage), self.parts, self.order, self.path)
         self.fs.touch(f"{stage}/{PUBLISHED}")
 
     def recover(self) -> None:
@@ -50,7 +45,7 @@ class PartitionedTable:
         before the first partition changes.
         """
         stage = f"{self.path}_staging/{uuid.uuid4().hex}"
-        self._write(rows, stage)
+        rows.select(*self.schema.fieldNames()).write.parquet(stage)
         self.fs.touch(f"{stage}/_WHOLE")
         self._publish(stage)
         self.fs.remove_own(stage)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from perpflow.feeds import FUNDING_RATE
 from perpflow.plans import matrix
+from perpflow.sources.partitioned import PartitionedTable
 from perpflow.sources.store import FeedStore
 from perpflow.streaming import matrix as stream
 
@@ -51,6 +52,14 @@ def test_staged_rows_are_not_split_by_symbol(spark, scratch, rows, monkeypatch):
     assert store.scan(FUNDING_RATE).count() == 2 * SYMBOLS
 
 
+def test_staged_rollups_are_not_split_by_symbol(spark, scratch, rows, monkeypatch):
+    table, kept = PartitionedTable(spark, f"{scratch}/table", FUNDING_RATE.schema, ["symbol"], ["fundingtime"]), []
+    monkeypatch.setattr(type(table.fs), "remove_own", lambda fs, path: kept.append(path))
+    table.replace(rows)
+    assert len(kept) == 1 and not [p for p in Path(kept[0]).iterdir() if p.is_dir()]
+    assert table.read().count() == 2 * SYMBOLS
+
+
 def test_kept_rows_are_folded_in_shares_of_bounded_size(spark, scratch, rows, monkeypatch):
     tagged = matrix.tagged_schema_frame(matrix.tag_feed(rows, FUNDING_RATE)).withColumn("epoch", F.lit(0).cast("bigint"))
     tagged.write.partitionBy("symbol", "epoch").parquet(f"{scratch}/inputs")
