@@ -23,18 +23,21 @@ from ..feeds import FEEDS, FUNDING_RATE, HOUR_MS
 from ..functions.timecols import floor_time, year_of
 from ..operators import features as fx
 from ..operators.fill import forward_fill, with_fill_bucket
-from ..sources.store import FeedStore
+from ..sources.store import FeedStore, few_listing_tasks
 from ..streaming.matrix import YEAR, publish, recover
 from . import matrix as mx
 
 VALUES = [c for c in mx.MATRIX_COLUMNS if c not in ("symbol", "ts")]
 
 
-def write_matrix(matrix: DataFrame, path: str) -> None:
-    """Write a matrix by symbol and year, the form that updates work on."""
+def write_matrix(matrix: DataFrame, path: str, split: bool = True) -> None:
+    """Write a matrix by symbol and year, the form that updates work on, or unsplit, to be published from there."""
+    rows = matrix.withColumn(YEAR, year_of("ts"))
+    if not split:
+        rows.write.parquet(path)
+        return
     (
-        matrix.withColumn(YEAR, year_of("ts"))
-        .repartition("symbol", YEAR)
+        rows.repartition("symbol", YEAR)
         .sortWithinPartitions("symbol", YEAR, "ts")
         .write.mode("errorifexists")
         .partitionBy("symbol", YEAR)
@@ -80,7 +83,8 @@ def update_matrix(spark: SparkSession, store: FeedStore, path: str, work: str) -
         return none
 
     start = hours.groupBy("symbol").agg(F.min("ts").alias("from_ts"))
-    old = spark.read.schema(mx.matrix_schema()).parquet(path).select(*mx.MATRIX_COLUMNS)
+    with few_listing_tasks(spark):
+        old = spark.read.schema(mx.matrix_schema()).parquet(path).select(*mx.MATRIX_COLUMNS)
     mine = old.join(start, "symbol")
     seed = mine.where("ts < from_ts").groupBy("symbol").agg(F.max_by("funding_rate", "ts").alias("seed"))
     later = mine.where(F.col("ts") >= F.lit(first_hour)).where("ts >= from_ts").drop("from_ts", "funding_rate")
@@ -101,7 +105,7 @@ def update_matrix(spark: SparkSession, store: FeedStore, path: str, work: str) -
     earlier = mine.where("ts < from_ts").withColumn(YEAR, year_of("ts")).where(F.col(YEAR) >= year_of(F.lit(first_hour)))
     merged = compared.select(*mx.MATRIX_COLUMNS, YEAR).union(earlier.select(*mx.MATRIX_COLUMNS, YEAR)).join(parts, ["symbol", YEAR], "left_semi")
     stage = f"{path}_staging/{uuid.uuid4().hex}"
-    write_matrix(merged.select(*mx.MATRIX_COLUMNS), stage)
+    write_matrix(merged.select(*mx.MATRIX_COLUMNS), stage, False)
     publish(spark, stage, path)
     store.settle_changes(noted)
     store.fs.remove_own(stage)
