@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..feeds import FEEDS, FUNDING_RATE, KLINES
 from ..operators.features import BAR_COLUMNS, FEATURE_OF
 from ..operators.fill import FILL_BUCKET_MS
-from ..sources.store import FeedStore
+from ..sources.store import FeedStore, few_listing_tasks
 
 MATRIX = "feature_matrix"
 
@@ -64,17 +64,19 @@ def publish_catalog(store: FeedStore, database: str) -> None:
     """
     spark = store.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{store.root}/_catalog/{database}'")
-    for spec in FEEDS:
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{spec.table} ({columns}) USING parquet LOCATION '{store.path(spec)}'")
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{MATRIX} AS {matrix_sql(database)}")
+    with few_listing_tasks(spark):
+        for spec in FEEDS:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{spec.table} ({columns}) USING parquet LOCATION '{store.path(spec)}'")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{MATRIX} AS {matrix_sql(database)}")
 
 
 def catalog_report(session: SparkSession, database: str) -> DataFrame:
     """What a session finds under each name: (name, kind, symbol, row_count, last_time)."""
     times = {spec.table: spec.time_col for spec in FEEDS} | {MATRIX: "ts"}
     found = [(t.name, "view" if t.tableType == "VIEW" else "table") for t in session.catalog.listTables(database) if t.name in times and not t.isTemporary]
-    return session.sql(" UNION ALL ".join(
-        f"SELECT '{name}' AS name, '{kind}' AS kind, symbol, count(*) AS row_count, max({times[name]}) AS last_time FROM {database}.{name} GROUP BY symbol"
-        for name, kind in found
-    ))
+    with few_listing_tasks(session):
+        return session.sql(" UNION ALL ".join(
+            f"SELECT '{name}' AS name, '{kind}' AS kind, symbol, count(*) AS row_count, max({times[name]}) AS last_time FROM {database}.{name} GROUP BY symbol"
+            for name, kind in found
+        ))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perpflow.feeds import FUNDING_RATE
-from perpflow.plans import matrix
+from perpflow.plans import catalog, matrix
 from perpflow.sources.partitioned import PartitionedTable
 from perpflow.sources.store import FeedStore
 from perpflow.streaming import matrix as stream
@@ -22,8 +22,8 @@ def rows(spark):
     return spark.createDataFrame([(h, 0.1, 1.0, f"S{s}") for s in range(SYMBOLS) for h in (0, 1)], FUNDING_RATE.schema)
 
 
-def tasks_of(spark, action) -> int:
-    """How many tasks Spark starts for an action."""
+def tasks_of(spark, action, over_stages=sum) -> int:
+    """How many tasks Spark starts for an action, in all or, with ``max``, in its largest stage."""
     group, context = uuid.uuid4().hex, spark.sparkContext
     context.setJobGroup(group, "counted")
     try:
@@ -32,7 +32,7 @@ def tasks_of(spark, action) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     status = context.statusTracker()
     stages = [s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
-    return sum(status.getStageInfo(s).numTasks for s in stages)
+    return over_stages(status.getStageInfo(s).numTasks for s in stages)
 
 
 def test_opening_a_feed_takes_fewer_tasks_than_it_has_symbols(spark, scratch, rows):
@@ -44,6 +44,14 @@ def test_opening_a_feed_takes_fewer_tasks_than_it_has_symbols(spark, scratch, ro
     assert spark.conf.get(key) == before
 
 
+def test_catalog_tables_are_opened_in_fewer_tasks_than_they_have_symbols(spark, scratch, rows):
+    store, database = FeedStore(spark, scratch), f"many_{uuid.uuid4().hex[:12]}"
+    store.write(rows, FUNDING_RATE)
+    few = 4 * spark.sparkContext.defaultParallelism
+    assert 0 < tasks_of(spark, lambda: catalog.publish_catalog(store, database), max) <= few
+    assert 0 < tasks_of(spark, lambda: catalog.catalog_report(spark.newSession(), database), max) <= few
+
+
 def test_staged_rows_are_not_split_by_symbol(spark, scratch, rows, monkeypatch):
     store, kept = FeedStore(spark, scratch), []
     monkeypatch.setattr(type(store.fs), "remove_own", lambda fs, path: kept.append(path))
